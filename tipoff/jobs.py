@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tipoff.operators import averages as avg_ops
 from tipoff.operators import games as game_ops
 from tipoff.operators import prep, ratings, summaries, teams, tournament, win_rates
+from tipoff.plans.features import rounded_3dp, rounded_whole, team_season_table
 from tipoff.plans.features import season_features as build_season_features
 from tipoff.plans.model_ready import ModelReadyRun
 from tipoff.plans.model_ready import model_ready_features as run_model_ready
@@ -23,16 +24,21 @@ from tipoff.schemas import (
     LABEL,
     MEAN_IMPUTED,
     RANK_FEATURE,
-    ROUND_WHOLE_COLUMNS,
     SEASON_MEAN_COLUMNS,
     SEED_FEATURE,
     SHOOTING_PCT,
     WIN_RATE_COLUMNS,
 )
-from tipoff.functions.scalar import round_3dp, round_whole
 from tipoff.session import new_run_folder
 from tipoff.sources.inputs import Inputs, input_row_counts, read_inputs
 from tipoff.sources.stages import export_square_matrix, load_stage, save_stage
+from tipoff.operators.averages import AVERAGE_DIFFERENTIALS_SQL, OPPONENT_DIFFERENTIALS_SQL, SEASON_AVERAGES_SQL
+from tipoff.operators.games import TEAM_ROWS_WITH_METRICS_SQL
+from tipoff.operators.ratings import RANKING_SNAPSHOT_SQL
+from tipoff.operators.tournament import TOURNEY_TEAMS_SQL
+from tipoff.operators.win_rates import WIN_PERCENTAGES_SQL
+from tipoff.plans.features import SEASON_FEATURES_SQL
+from tipoff.schemas import INPUT_SCHEMAS
 from tipoff.schemas import TEAM_SEASON as K
 
 GAME_SIDE = ["Season", "DayNum", "TeamID", "OppID", "Win"]
@@ -306,29 +312,12 @@ def season_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_whole_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and box means and count differentials of every team, as whole numbers."""
-    i = _inputs(spark, data_dir)
-    rows = _rows(i)
-    means = avg_ops.season_averages(rows)
-    table = means.join(avg_ops.adjusted_statistics(rows, means), on=K, how="left")
-    return table.select(*K, *[round_whole(c).alias(c) for c in ROUND_WHOLE_COLUMNS])
+    return rounded_whole(team_season_table(_inputs(spark, data_dir)))
 
 
 def round_3dp_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shooting fractions, win rates and efficiency differentials to three decimals."""
-    i = _inputs(spark, data_dir)
-    rows = _rows(i)
-    means = avg_ops.season_averages(rows)
-    table = (
-        means.join(avg_ops.adjusted_statistics(rows, means), on=K, how="left")
-        .join(_all_win_rates(i), on=K, how="left")
-    )
-    return table.select(
-        *K,
-        *[round_3dp(c, pre_round=True).alias(c) for c in SHOOTING_PCT],
-        *[round_3dp(c).alias(c) for c in WIN_RATE_COLUMNS],
-        round_3dp("OE_diff", pre_round=True).alias("OE_diff"),
-        round_3dp("DE_diff", pre_round=True).alias("DE_diff"),
-    )
+    """Shooting fractions, win rates and efficiency differentials of every team to three decimals."""
+    return rounded_3dp(team_season_table(_inputs(spark, data_dir)))
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -534,3 +523,251 @@ def pair_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _features(_inputs(spark, data_dir))
     return summaries.pair_histograms(f, ["PointsScoredDiff", RANK_FEATURE, LABEL], ["Season"], 20)
 
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above that compose several operators.
+
+_FEATURES = f"({SEASON_FEATURES_SQL})"
+_NUMERIC = FEATURES + [LABEL]
+
+
+def _fill_expr(c: str) -> str:
+    if c in MEAN_IMPUTED:
+        return f"coalesce(f.{c}::DOUBLE, m.{c}, 0.0::DOUBLE) AS {c}"
+    return f"coalesce(f.{c}, 0) AS {c}"
+
+
+# Feature table after mean imputation and zero fill.
+FILLED_FEATURES_SQL = f"""
+WITH f AS {_FEATURES},
+m AS (SELECT {", ".join(f"avg({c}::DOUBLE) AS {c}" for c in MEAN_IMPUTED)} FROM f)
+SELECT f.Season, f.TeamID, f.TeamName, {", ".join(_fill_expr(c) for c in _NUMERIC)} FROM f, m
+"""
+
+# Feature table with the 59 features as population z-scores.
+STANDARDIZED_FEATURES_SQL = f"""
+WITH i AS ({FILLED_FEATURES_SQL}),
+st AS (SELECT {", ".join(f"avg({c}::DOUBLE) AS m_{c}, stddev_pop({c}::DOUBLE) AS s_{c}, min({c}) = max({c}) AS k_{c}" for c in FEATURES)} FROM i)
+SELECT i.Season, i.TeamID, i.TeamName,
+  {", ".join(f"CASE WHEN k_{c} THEN 0.0::DOUBLE ELSE (i.{c}::DOUBLE - m_{c}) / s_{c} END AS {c}" for c in FEATURES)},
+  i.{LABEL}
+FROM i, st
+"""
+
+_LONG_Z = f"""
+(UNPIVOT (SELECT Season, TeamID, {", ".join(FEATURES)} FROM ({STANDARDIZED_FEATURES_SQL}))
+ ON {", ".join(FEATURES)} INTO NAME feature VALUE value)
+"""
+
+_FEATURE_POSITIONS = "(VALUES " + ", ".join(f"('{c}', {i})" for i, c in enumerate(FEATURES)) + ") AS p(feature, pos)"
+
+CORRELATION_MATRIX_SQL = f"""
+WITH z AS {_LONG_Z},
+k AS (SELECT feature, min(value) = max(value) AS constant FROM z GROUP BY feature),
+pairs AS (SELECT a.feature AS feature_a, b.feature AS feature_b, corr(a.value, b.value) AS r
+          FROM z a JOIN z b ON a.Season = b.Season AND a.TeamID = b.TeamID GROUP BY a.feature, b.feature)
+SELECT feature_a, feature_b,
+  CASE WHEN ka.constant OR kb.constant THEN NULL WHEN feature_a = feature_b THEN 1.0::DOUBLE
+       ELSE greatest(-1.0::DOUBLE, least(1.0::DOUBLE, r)) END AS r
+FROM pairs JOIN k ka ON pairs.feature_a = ka.feature JOIN k kb ON pairs.feature_b = kb.feature
+"""
+
+PRUNE_CORRELATED_SQL = f"""
+WITH c AS ({CORRELATION_MATRIX_SQL}), p AS (SELECT * FROM {_FEATURE_POSITIONS}),
+d AS (SELECT DISTINCT c.feature_b FROM c JOIN p pa ON c.feature_a = pa.feature JOIN p pb ON c.feature_b = pb.feature
+      WHERE pa.pos < pb.pos AND abs(c.r) > 0.9)
+SELECT p.feature, d.feature_b IS NOT NULL AS dropped FROM p LEFT JOIN d ON p.feature = d.feature_b
+"""
+
+MODEL_READY_FEATURES_SQL = f"""
+WITH z AS {_LONG_Z}, kept AS (SELECT feature FROM ({PRUNE_CORRELATED_SQL}) WHERE NOT dropped)
+SELECT z.Season, z.TeamID, z.feature, z.value::DOUBLE AS value FROM z JOIN kept USING (feature)
+"""
+
+IMPUTE_MEAN_SQL = f"""
+WITH f AS {_FEATURES},
+m AS (SELECT {", ".join(f"avg({c}::DOUBLE) AS {c}" for c in MEAN_IMPUTED)} FROM f)
+SELECT f.Season, f.TeamID, {", ".join(f"coalesce(f.{c}::DOUBLE, m.{c}) AS {c}" for c in MEAN_IMPUTED)} FROM f, m
+"""
+
+NULL_PROFILE_SQL = (
+    f"WITH f AS {_FEATURES},\n"
+    f"m AS (SELECT {', '.join(f'avg({c}::DOUBLE) AS {c}' for c in MEAN_IMPUTED)} FROM f),\n"
+    "i AS (SELECT "
+    + ", ".join(f"coalesce(f.{c}::DOUBLE, m.{c}) AS {c}" if c in MEAN_IMPUTED else f"f.{c}" for c in FEATURE_TABLE_COLUMNS)
+    + " FROM f, m)\n"
+    + "SELECT * FROM ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) - count({c}) AS null_count FROM i" for c in FEATURE_TABLE_COLUMNS)
+    + ") WHERE null_count > 0"
+)
+
+FEATURE_SUMMARY_SQL = f"WITH f AS {_FEATURES}\n" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS n, avg({c}::DOUBLE) AS mean, stddev_pop({c}::DOUBLE) AS sd, "
+    f"min({c})::DOUBLE AS min, max({c})::DOUBLE AS max FROM f"
+    for c in _NUMERIC
+)
+
+SEASON_FEATURES_JOB_SQL = SEASON_FEATURES_SQL
+
+PREVIEW_SQL = f"""
+SELECT Season, TeamID, TeamName, ncaatourneyseed, PointsScoredDiff, TourneyWins FROM {_FEATURES}
+ORDER BY Season, TeamID LIMIT 5
+"""
+
+KEEP_TOURNEY_TEAMS_SQL = f"""
+SELECT * FROM ({SEASON_AVERAGES_SQL}) a WHERE EXISTS (SELECT 1 FROM seeds s WHERE s.Season = a.Season AND s.TeamID = a.TeamID)
+"""
+
+READ_INPUTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in ["games", "teams", "rankings", "tourney_results", "seeds"]
+)
+
+
+def _histogram_sql(values: str, groups: list[str], n: int, keep_empty: bool = True) -> str:
+    """Equal-width bins of `x` in `values` per group, the grid of every bin when `keep_empty`."""
+    g = ", ".join(groups)
+    gsel = (g + ", ") if groups else ""
+    on = " AND ".join(f"v.{c} = r.{c}" for c in groups) or "TRUE"
+    gb = f"GROUP BY {g}" if groups else ""
+    using = f"USING ({g}, bin)" if groups else "USING (bin)"
+    return f"""
+WITH v AS (SELECT {gsel}x::DOUBLE AS x FROM ({values}) WHERE x IS NOT NULL),
+r AS (SELECT {gsel}CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS rlo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS rhi FROM v {gb}),
+c AS (SELECT {", ".join("v." + c for c in groups) + ", " if groups else ""}
+             CAST(least(floor(round({n}.0::DOUBLE * (v.x - r.rlo) / (r.rhi - r.rlo), 9)), {n - 1}) AS INTEGER) AS bin,
+             count(*) AS cnt
+      FROM v JOIN r ON {on} GROUP BY ALL),
+grid AS (SELECT {gsel}rlo, rhi, CAST(unnest(range(0, {n})) AS INTEGER) AS bin FROM r)
+SELECT {gsel}bin, rlo + bin * (rhi - rlo) / {n}.0::DOUBLE AS lo, rlo + (bin + 1) * (rhi - rlo) / {n}.0::DOUBLE AS hi,
+       coalesce(cnt, 0) AS count
+FROM grid LEFT JOIN c {using}
+"""
+
+
+HISTOGRAM_SQL = _histogram_sql("SELECT Season, DayNum AS x FROM games WHERE DayNum < 134", ["Season"], 20)
+SEED_HISTOGRAM_SQL = _histogram_sql(
+    "SELECT Season, CAST(regexp_extract(Seed, '([0-9]+)', 1) AS INTEGER) AS x FROM seeds", ["Season"], 16
+)
+RANK_HISTOGRAM_SQL = _histogram_sql(
+    f"SELECT Season, {RANK_FEATURE} AS x FROM ({RANKING_SNAPSHOT_SQL})", ["Season"], 20
+)
+STANDARDIZED_DIFF_HISTOGRAM_SQL = _histogram_sql(
+    f"SELECT PointsScoredDiff AS x FROM ({STANDARDIZED_FEATURES_SQL})", [], 20
+)
+
+_METRIC_VALUES = f"""
+SELECT Season, 'TeamScore' AS column_name, TeamScore AS x FROM ({TEAM_ROWS_WITH_METRICS_SQL})
+UNION ALL SELECT Season, 'OppScore', OppScore FROM ({TEAM_ROWS_WITH_METRICS_SQL})
+UNION ALL SELECT Season, 'TeamDE', TeamDE FROM ({TEAM_ROWS_WITH_METRICS_SQL})
+UNION ALL SELECT Season, 'PointsScoredDiff', PointsScoredDiff FROM ({OPPONENT_DIFFERENTIALS_SQL})
+UNION ALL SELECT Season, 'TeamScore_mean', TeamScore FROM ({SEASON_AVERAGES_SQL})
+UNION ALL SELECT Season, 'PointsScoredDiff_mean', PointsScoredDiff FROM ({AVERAGE_DIFFERENTIALS_SQL})
+"""
+
+METRIC_HISTOGRAMS_SQL = _histogram_sql(_METRIC_VALUES, ["Season", "column_name"], 20)
+
+
+def _box_sql(values: str, groups: list[str]) -> str:
+    g = ", ".join(groups)
+    on = " AND ".join(f"v.{c} = q.{c}" for c in groups)
+    return f"""
+WITH v AS (SELECT {g}, x::DOUBLE AS x FROM ({values}) WHERE x IS NOT NULL),
+q AS (SELECT {g}, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v GROUP BY {g})
+SELECT {", ".join("q." + c for c in groups)}, q.n, q.q1, q.median, q.q3,
+  min(v.x) FILTER (WHERE v.x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+  max(v.x) FILTER (WHERE v.x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
+  count(*) FILTER (WHERE v.x < q.q1 - 1.5 * (q.q3 - q.q1) OR v.x > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM v JOIN q ON {on} GROUP BY ALL
+"""
+
+
+BOX_STATS_SQL = _box_sql(
+    " UNION ALL ".join(
+        f"SELECT Season, '{c}' AS column_name, {c} AS x FROM ({WIN_PERCENTAGES_SQL})" for c in WIN_RATE_COLUMNS[:4]
+    ),
+    ["Season", "column_name"],
+)
+
+POINTS_DIFF_BY_TOURNEY_WINS_SQL = _box_sql(
+    f"SELECT Season, TourneyWins, PointsScoredDiff AS x FROM {_FEATURES}", ["Season", "TourneyWins"]
+)
+
+
+def _joint_sql(values: str, n: int = 20) -> str:
+    """2-D bin counts of (x, y) per Season; each axis by its own per-season range."""
+
+    def rng(col: str) -> str:
+        return (
+            f"SELECT Season, CASE WHEN min({col}) = max({col}) THEN min({col}) - 0.5 ELSE min({col}) END AS lo, "
+            f"CASE WHEN min({col}) = max({col}) THEN max({col}) + 0.5 ELSE max({col}) END AS hi "
+            f"FROM v WHERE {col} IS NOT NULL GROUP BY Season"
+        )
+
+    return f"""
+WITH v AS (SELECT Season, x::DOUBLE AS x, y::DOUBLE AS y FROM ({values})),
+rx AS ({rng("x")}), ry AS ({rng("y")})
+SELECT v.Season,
+  CAST(least(floor(round({n}.0::DOUBLE * (v.x - rx.lo) / (rx.hi - rx.lo), 9)), {n - 1}) AS INTEGER) AS x_bin,
+  CAST(least(floor(round({n}.0::DOUBLE * (v.y - ry.lo) / (ry.hi - ry.lo), 9)), {n - 1}) AS INTEGER) AS y_bin,
+  count(*) AS count
+FROM v JOIN rx ON v.Season = rx.Season JOIN ry ON v.Season = ry.Season
+WHERE v.x IS NOT NULL AND v.y IS NOT NULL GROUP BY ALL
+"""
+
+
+JOINT_DISTRIBUTION_SQL = _joint_sql(
+    f"SELECT j.Season, tr.TeamScore AS x, j.OppScore_OppAvg AS y FROM ({TEAM_ROWS_WITH_METRICS_SQL}) tr "
+    f"JOIN (SELECT Season, TeamID, OppScore AS OppScore_OppAvg FROM ({SEASON_AVERAGES_SQL})) j "
+    "ON tr.Season = j.Season AND tr.OppID = j.TeamID"
+)
+
+POINTS_DIFF_VS_WINS_JOINT_SQL = _joint_sql(f"SELECT Season, PointsScoredDiff AS x, TourneyWins AS y FROM {_FEATURES}")
+
+
+def _pair_sql(cols: list[str], n: int = 20) -> str:
+    ranges = ", ".join(
+        f"r{i} AS (SELECT Season, CASE WHEN min({c}) = max({c}) THEN min({c}) - 0.5 ELSE min({c}) END AS lo, "
+        f"CASE WHEN min({c}) = max({c}) THEN max({c}) + 0.5 ELSE max({c}) END AS hi FROM f WHERE {c} IS NOT NULL GROUP BY Season)"
+        for i, c in enumerate(cols)
+    )
+    bins = ", ".join(
+        f"CAST(least(floor(round({n}.0::DOUBLE * (f.{c}::DOUBLE - r{i}.lo) / (r{i}.hi - r{i}.lo), 9)), {n - 1}) AS INTEGER) AS b{i}"
+        for i, c in enumerate(cols)
+    )
+    joins = " ".join(f"LEFT JOIN r{i} ON f.Season = r{i}.Season" for i in range(len(cols)))
+    parts = " UNION ALL ".join(
+        f"SELECT Season, '{a}' AS x_col, '{b}' AS y_col, b{i} AS x_bin, b{j} AS y_bin FROM b"
+        f" WHERE b{i} IS NOT NULL AND b{j} IS NOT NULL"
+        for i, a in enumerate(cols)
+        for j, b in enumerate(cols)
+    )
+    return f"""
+WITH f AS {_FEATURES}, {ranges},
+b AS (SELECT f.Season, {bins} FROM f {joins})
+SELECT Season, x_col, y_col, x_bin, y_bin, count(*) AS count FROM ({parts}) GROUP BY ALL
+"""
+
+
+PAIR_DISTRIBUTIONS_SQL = _pair_sql(["PointsScoredDiff", RANK_FEATURE, LABEL])
+
+INPUT_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count, count(*) - count({f.name}) AS null_count FROM {t}"
+    for t, schema in INPUT_SCHEMAS.items()
+    for f in schema.fields
+)
+
+DUPLICATE_ROWS_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated"
+    for t in INPUT_SCHEMAS
+)
+
+LOAD_STAGE_SQL = f"""
+SELECT * FROM ({TOURNEY_TEAMS_SQL}) WHERE Season = (SELECT max(Season) FROM seeds)
+"""
+
+SAVE_STAGE_SQL = TOURNEY_TEAMS_SQL

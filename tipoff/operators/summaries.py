@@ -6,7 +6,8 @@ and come back as small DataFrames, never as raw rows.
 Equal-width bins: per group, lo and hi are the minimum and maximum of the non-null values
 (widened to lo - 0.5 and hi + 0.5 when equal); x falls in bin
 min(floor(N * (x - lo) / (hi - lo)), N - 1), numbered from 0, and bin i spans
-lo + i * (hi - lo) / N to the next edge.
+lo + i * (hi - lo) / N to the next edge. The position N * (x - lo) / (hi - lo) is rounded to
+nine decimals before the floor, so values on an edge fall as in exact arithmetic.
 """
 
 from __future__ import annotations
@@ -38,9 +39,17 @@ def bin_ranges(df: DataFrame, value: str, group_cols: list[str], prefix: str = "
     )
 
 
+# Decimals kept of a value's scaled position before taking its bin. A value that lies on a bin
+# edge in exact arithmetic (common for standardized whole numbers) can land a few units in the
+# last place below the edge; rounding the position first puts it in the bin exact arithmetic
+# gives, whatever order the engine summed in.
+BIN_POSITION_DECIMALS = 9
+
+
 def bin_index(x: Column, lo: Column, hi: Column, n_bins: int) -> Column:
     """The equal-width bin of x (null for a null x)."""
-    raw = F.floor(F.lit(float(n_bins)) * (x.cast("double") - lo) / (hi - lo))
+    position = F.lit(float(n_bins)) * (x.cast("double") - lo) / (hi - lo)
+    raw = F.floor(F.round(position, BIN_POSITION_DECIMALS))
     return F.least(raw, F.lit(n_bins - 1)).cast("int")
 
 
@@ -55,8 +64,10 @@ def histogram(df: DataFrame, value: str, group_cols: list[str], n_bins: int = 20
     """(groups..., bin, lo, hi, count): every bin of every group with a value, empty ones as 0.
 
     The per-group ranges are one row per group; the bin grid is generated from them, not by
-    joining with a bin table.
+    joining with a bin table. With no group columns the whole table is one group.
     """
+    if not group_cols:
+        return histogram(df.withColumn("_group", F.lit(0)), value, ["_group"], n_bins).drop("_group")
     ranges = bin_ranges(df, value, group_cols)
     x = _c(value).cast("double")
     counts = (

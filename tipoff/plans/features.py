@@ -24,13 +24,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.functions.scalar import round_3dp, round_whole
-from tipoff.operators.averages import adjusted_statistics, season_averages
+from tipoff.operators.averages import (
+    OPPONENT_DIFFERENTIALS_SQL,
+    SEASON_AVERAGES_SQL,
+    adjusted_statistics,
+    season_averages,
+)
 from tipoff.operators.games import regular_season_team_rows
-from tipoff.operators.ratings import SNAPSHOT_SYSTEM, TOP_K, flag_top_opponents, ranking_snapshot, top_k_ranked
+from tipoff.operators.ratings import (
+    RANKING_SNAPSHOT_SQL,
+    SNAPSHOT_SYSTEM,
+    TOP_K,
+    flag_top_opponents,
+    ranking_snapshot,
+    top_k_ranked,
+)
 from tipoff.operators.teams import attach_team_names, team_names
 from tipoff.operators.tournament import seed_numbers, tourney_teams, tourney_wins
-from tipoff.operators.win_rates import LAST_N, win_rates
+from tipoff.operators.win_rates import LAST_N, WIN_PERCENTAGES_SQL, win_rates
 from tipoff.schemas import (
+    DIFFERENTIAL_COLUMNS,
     FEATURE_TABLE_COLUMNS,
     LABEL,
     RANK_FEATURE,
@@ -117,3 +130,98 @@ def season_features(
     )
     table = attach_team_names(table, team_names(inp.teams))
     return table.select(feature_table_projection())
+
+
+def team_season_table(inputs: Inputs, cutoff_day: int = TOURNEY_CUTOFF_DAY) -> DataFrame:
+    """Season means, differentials and win rates of every team (seeded or not), unrounded."""
+    rows = regular_season_team_rows(inputs.games, cutoff_day)
+    averages = season_averages(rows)
+    snapshot = ranking_snapshot(inputs.rankings, cutoff_day=cutoff_day)
+    rates = win_rates(flag_top_opponents(rows, top_k_ranked(snapshot)))
+    return averages.join(adjusted_statistics(rows, averages), on=TEAM_SEASON, how="left").join(
+        rates, on=TEAM_SEASON, how="left"
+    )
+
+
+def rounded_whole(table: DataFrame) -> DataFrame:
+    """(Season, TeamID) and the score, box and count-differential means as whole numbers."""
+    return table.select(*TEAM_SEASON, *[round_whole(c).alias(c) for c in ROUND_WHOLE_COLUMNS])
+
+
+def rounded_3dp(table: DataFrame) -> DataFrame:
+    """(Season, TeamID) and the shooting fractions, win rates and efficiency differentials to
+    three decimals."""
+    shooting = [c for c in ROUND_3DP_RATIO_COLUMNS if c not in ("OE_diff", "DE_diff")]
+    return table.select(
+        *TEAM_SEASON,
+        *[round_3dp(c, pre_round=True).alias(c) for c in shooting],
+        *[round_3dp(c).alias(c) for c in WIN_RATE_COLUMNS],
+        round_3dp("OE_diff", pre_round=True).alias("OE_diff"),
+        round_3dp("DE_diff", pre_round=True).alias("DE_diff"),
+    )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+_ROUND_WHOLE_EXPR = "CAST(round_even(round({c}, 6), 0) + 0.0 AS INTEGER)"
+_ROUND_RATIO_EXPR = "round_even(round({c} * 1000.0::DOUBLE, 6), 0) / 1000.0::DOUBLE + 0.0::DOUBLE"
+_ROUND_RATE_EXPR = "round_even({c} * 1000.0::DOUBLE, 0) / 1000.0::DOUBLE + 0.0::DOUBLE"
+
+# All teams: season means, mean differentials and win rates, unrounded.
+TEAM_SEASON_TABLE_SQL = f"""
+SELECT a.*, {", ".join("d." + c for c in DIFFERENTIAL_COLUMNS)},
+       {", ".join("w." + c for c in WIN_RATE_COLUMNS)}
+FROM ({SEASON_AVERAGES_SQL}) a
+LEFT JOIN (SELECT Season, TeamID, {", ".join(f"avg({c}) AS {c}" for c in DIFFERENTIAL_COLUMNS)}
+           FROM ({OPPONENT_DIFFERENTIALS_SQL}) GROUP BY Season, TeamID) d USING (Season, TeamID)
+LEFT JOIN ({WIN_PERCENTAGES_SQL}) w USING (Season, TeamID)
+"""
+
+
+def _rounded(c: str) -> str:
+    if c in ROUND_WHOLE_COLUMNS:
+        return _ROUND_WHOLE_EXPR.format(c=f"t.{c}") + f" AS {c}"
+    if c in ROUND_3DP_RATIO_COLUMNS:
+        return _ROUND_RATIO_EXPR.format(c=f"t.{c}") + f" AS {c}"
+    if c in WIN_RATE_COLUMNS:
+        return _ROUND_RATE_EXPR.format(c=f"t.{c}") + f" AS {c}"
+    return f"t.{c}"
+
+
+ROUND_WHOLE_SQL = f"""
+SELECT t.Season, t.TeamID, {", ".join(_rounded(c) for c in ROUND_WHOLE_COLUMNS)}
+FROM ({TEAM_SEASON_TABLE_SQL}) t
+"""
+
+ROUND_3DP_SQL = f"""
+SELECT t.Season, t.TeamID, {", ".join(_rounded(c) for c in ROUND_3DP_RATIO_COLUMNS[:6] + WIN_RATE_COLUMNS + ["OE_diff", "DE_diff"])}
+FROM ({TEAM_SEASON_TABLE_SQL}) t
+"""
+
+
+def _feature_select(c: str) -> str:
+    if c == "TeamName":
+        return "names.TeamName"
+    if c == SEED_FEATURE:
+        return f"s.{c}"
+    if c == RANK_FEATURE:
+        return f"r.{c}"
+    if c == LABEL:
+        return f"CAST(coalesce(tw.{c}, 0) AS INTEGER) AS {c}"
+    return _rounded(c)
+
+
+SEASON_FEATURES_SQL = f"""
+WITH names AS (SELECT TeamID, max(TeamName) AS TeamName FROM teams GROUP BY TeamID),
+s AS (SELECT Season, TeamID, min(CAST(regexp_extract(Seed, '([0-9]+)', 1) AS INTEGER)) AS {SEED_FEATURE}
+      FROM seeds GROUP BY Season, TeamID),
+r AS (SELECT Season, TeamID, {RANK_FEATURE} FROM ({RANKING_SNAPSHOT_SQL})),
+tw AS (SELECT Season, WTeamID AS TeamID, count(*) AS {LABEL} FROM tourney_results GROUP BY Season, WTeamID)
+SELECT {", ".join(_feature_select(c) for c in FEATURE_TABLE_COLUMNS)}
+FROM ({TEAM_SEASON_TABLE_SQL}) t
+JOIN s ON t.Season = s.Season AND t.TeamID = s.TeamID
+LEFT JOIN r ON t.Season = r.Season AND t.TeamID = r.TeamID
+LEFT JOIN tw ON t.Season = tw.Season AND t.TeamID = tw.TeamID
+LEFT JOIN names ON t.TeamID = names.TeamID
+"""
