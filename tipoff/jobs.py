@@ -36,7 +36,8 @@ from tipoff.operators.averages import AVERAGE_DIFFERENTIALS_SQL, OPPONENT_DIFFER
 from tipoff.operators.games import TEAM_ROWS_WITH_METRICS_SQL
 from tipoff.operators.ratings import RANKING_SNAPSHOT_SQL
 from tipoff.operators.tournament import TOURNEY_TEAMS_SQL
-from tipoff.operators.win_rates import WIN_PERCENTAGES_SQL
+from tipoff.operators.ratings import PRE_TOURNEY_RANKS_SQL
+from tipoff.operators.win_rates import WIN_PCT_BY_VENUE_SQL, WIN_PCT_LAST_N_SQL, WIN_PCT_OVERALL_SQL, WIN_PERCENTAGES_SQL
 from tipoff.plans.features import SEASON_FEATURES_SQL
 from tipoff.schemas import INPUT_SCHEMAS
 from tipoff.schemas import TEAM_SEASON as K
@@ -525,6 +526,31 @@ def pair_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+# ---------------------------------------------------------------------------------------------
+# Streams
+
+
+def streaming_season_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-team season averages maintained over the games table read as a stream."""
+    from tipoff.streaming.games_stream import streaming_season_averages as run
+
+    return run(spark, f"{data_dir}/games.parquet", new_run_folder(spark, "streaming_season_averages"))
+
+
+def streaming_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-team win rates maintained over the games table read as a stream."""
+    from tipoff.streaming.games_stream import streaming_win_rates as run
+
+    return run(spark, f"{data_dir}/games.parquet", new_run_folder(spark, "streaming_win_rates"))
+
+
+def streaming_ranking_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each system's latest pre-tournament list maintained over the rankings read as a stream."""
+    from tipoff.streaming.rankings_stream import streaming_ranking_snapshot as run
+
+    return run(spark, f"{data_dir}/rankings.parquet", new_run_folder(spark, "streaming_ranking_snapshot"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above that compose several operators.
 
@@ -771,3 +797,20 @@ SELECT * FROM ({TOURNEY_TEAMS_SQL}) WHERE Season = (SELECT max(Season) FROM seed
 """
 
 SAVE_STAGE_SQL = TOURNEY_TEAMS_SQL
+
+STREAMING_SEASON_AVERAGES_SQL = f"""
+SELECT Season, TeamID, count(*) AS games, avg(TeamScore) AS TeamScore, avg(OppScore) AS OppScore,
+       avg(TeamOE) AS TeamOE, avg(TeamDE) AS TeamDE, avg(Pace) AS Pace
+FROM ({TEAM_ROWS_WITH_METRICS_SQL}) GROUP BY Season, TeamID
+"""
+
+STREAMING_WIN_RATES_SQL = f"""
+SELECT o.Season, o.TeamID, g.games, o.allgameswinperc, v.homewinperc, v.awaywinperc, v.neutwinperc,
+       l.last10gameswinperc
+FROM ({WIN_PCT_OVERALL_SQL}) o JOIN ({WIN_PCT_BY_VENUE_SQL}) v USING (Season, TeamID)
+JOIN ({WIN_PCT_LAST_N_SQL}) l USING (Season, TeamID)
+JOIN (SELECT Season, TeamID, count(*) AS games FROM ({TEAM_ROWS_WITH_METRICS_SQL}) GROUP BY Season, TeamID) g
+  USING (Season, TeamID)
+"""
+
+STREAMING_RANKING_SNAPSHOT_SQL = PRE_TOURNEY_RANKS_SQL
