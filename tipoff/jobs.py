@@ -43,6 +43,8 @@ from tipoff.schemas import INPUT_SCHEMAS
 from tipoff.schemas import TEAM_SEASON as K
 
 GAME_SIDE = ["Season", "DayNum", "TeamID", "OppID", "Win"]
+# Team-row columns the win rates are computed from.
+RATE_ROW = [*GAME_SIDE, "TeamLoc"]
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
@@ -53,13 +55,13 @@ def _names(inp: Inputs) -> DataFrame:
     return teams.team_names(inp.teams)
 
 
-def _rows(inp: Inputs) -> DataFrame:
-    return game_ops.regular_season_team_rows(inp.games)
+def _rows(inp: Inputs, columns: list[str] | None = None) -> DataFrame:
+    return game_ops.regular_season_team_rows(inp.games, columns=columns)
 
 
 def _top_flagged_rows(inp: Inputs) -> DataFrame:
     snapshot = ratings.ranking_snapshot(inp.rankings)
-    return ratings.flag_top_opponents(_rows(inp), ratings.top_k_ranked(snapshot))
+    return ratings.flag_top_opponents(_rows(inp, RATE_ROW), ratings.top_k_ranked(snapshot))
 
 
 def _all_win_rates(inp: Inputs) -> DataFrame:
@@ -79,6 +81,11 @@ def _features(inp: Inputs) -> DataFrame:
     return build_season_features(inp)
 
 
+def _stored_features(inp: Inputs) -> DataFrame:
+    """The feature table checkpointed once, for jobs that fit statistics on it in several passes."""
+    return _features(inp).checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------------------------------------
 # Inputs and names
 
@@ -152,17 +159,17 @@ def flip_venue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shooting_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team-game shooting fractions of both sides."""
-    return _rows(_inputs(spark, data_dir)).select(*GAME_SIDE, *SHOOTING_PCT)
+    return _rows(_inputs(spark, data_dir), [*GAME_SIDE, *SHOOTING_PCT])
 
 
 def possessions_and_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team-game possession estimates and pace."""
-    return _rows(_inputs(spark, data_dir)).select(*GAME_SIDE, "TeamPoss", "OppPoss", "Pace")
+    return _rows(_inputs(spark, data_dir), [*GAME_SIDE, "TeamPoss", "OppPoss", "Pace"])
 
 
 def efficiency_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team-game efficiencies, effective field-goal rate and turnover rate."""
-    return _rows(_inputs(spark, data_dir)).select(*GAME_SIDE, "TeamOE", "TeamDE", "Team_eFGPct", "TeamTORate")
+    return _rows(_inputs(spark, data_dir), [*GAME_SIDE, "TeamOE", "TeamDE", "Team_eFGPct", "TeamTORate"])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -237,22 +244,22 @@ def pre_tourney_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_pct_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and season, the share of regular-season games won."""
-    return _rows(_inputs(spark, data_dir)).groupBy(*K).agg(win_rates.overall_rate_agg())
+    return _rows(_inputs(spark, data_dir), [*K, "Win"]).groupBy(*K).agg(win_rates.overall_rate_agg())
 
 
 def win_pct_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and season, the share of home, away and neutral games won."""
-    return _rows(_inputs(spark, data_dir)).groupBy(*K).agg(*win_rates.venue_rate_aggs())
+    return _rows(_inputs(spark, data_dir), [*K, "TeamLoc", "Win"]).groupBy(*K).agg(*win_rates.venue_rate_aggs())
 
 
 def last_n_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and season, its last ten regular-season games."""
-    return win_rates.last_n_games(_rows(_inputs(spark, data_dir)))
+    return win_rates.last_n_games(_rows(_inputs(spark, data_dir), GAME_SIDE))
 
 
 def win_pct_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and season, the share of its last ten games won."""
-    return win_rates.win_pct_last_n(_rows(_inputs(spark, data_dir)))
+    return win_rates.win_pct_last_n(_rows(_inputs(spark, data_dir), GAME_SIDE))
 
 
 def win_pct_vs_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,13 +341,13 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shooting fractions and rank of the feature table with nulls set to the column mean."""
-    f = _features(_inputs(spark, data_dir))
+    f = _stored_features(_inputs(spark, data_dir))
     return prep.impute_mean(f, MEAN_IMPUTED).select(*K, *MEAN_IMPUTED)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per feature-table column after mean imputation (columns with any)."""
-    f = _features(_inputs(spark, data_dir))
+    f = _stored_features(_inputs(spark, data_dir))
     return prep.null_counts(prep.impute_mean(f, MEAN_IMPUTED), FEATURE_TABLE_COLUMNS)
 
 
@@ -359,7 +366,7 @@ def model_ready_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of the 59 standardized features."""
-    f = _features(_inputs(spark, data_dir))
+    f = _stored_features(_inputs(spark, data_dir))
     filled = prep.fill_zero(prep.impute_mean(f, MEAN_IMPUTED), FEATURES + [LABEL])
     z = prep.standardize(filled, FEATURES)
     return prep.correlation_matrix(z, FEATURES)
@@ -378,7 +385,7 @@ def export_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardized_diff_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-bin histogram of the standardized PointsScoredDiff over all seasons."""
-    f = _features(_inputs(spark, data_dir))
+    f = _stored_features(_inputs(spark, data_dir))
     filled = prep.fill_zero(prep.impute_mean(f, MEAN_IMPUTED), FEATURES + [LABEL])
     z = prep.standardize(filled, ["PointsScoredDiff"])
     return summaries.histogram(z, "PointsScoredDiff", [], 20)

@@ -67,13 +67,21 @@ def loser_perspective(games: DataFrame) -> DataFrame:
     return games.select(_side("L", "W", 0, flip_venue("WLoc")))
 
 
-def team_rows(games: DataFrame) -> DataFrame:
+def team_rows(games: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Two team rows per game row (winner first), from a single pass over `games`.
 
-    Equal to the union of `winner_perspective` and `loser_perspective`.
+    Equal to the union of `winner_perspective` and `loser_perspective`. With `columns`, only
+    those team-row columns are built: the optimizer cannot prune fields out of the inlined
+    structs, so naming them is what keeps the other game columns out of the scan.
     """
-    winner = F.struct(*_side("W", "L", 1, F.col("WLoc")))
-    loser = F.struct(*_side("L", "W", 0, flip_venue("WLoc")))
+    wanted = set(columns) if columns is not None else set(TEAM_ROW_COLUMNS)
+
+    def side(team: str, opp: str, win: int, venue: Column) -> Column:
+        cols = _side(team, opp, win, venue)
+        return F.struct(*[c for c, name in zip(cols, TEAM_ROW_COLUMNS) if name in wanted])
+
+    winner = side("W", "L", 1, F.col("WLoc"))
+    loser = side("L", "W", 0, flip_venue("WLoc"))
     return games.select(F.inline(F.array(winner, loser)))
 
 
@@ -138,17 +146,61 @@ def per_game_metric_columns(weight: float = FREE_THROW_POSSESSION_WEIGHT) -> dic
     }
 
 
-def with_per_game_metrics(rows: DataFrame, weight: float = FREE_THROW_POSSESSION_WEIGHT) -> DataFrame:
-    """Team rows plus the 13 per-game metrics."""
-    return rows.withColumns(per_game_metric_columns(weight))
+def with_per_game_metrics(
+    rows: DataFrame, weight: float = FREE_THROW_POSSESSION_WEIGHT, metrics: list[str] | None = None
+) -> DataFrame:
+    """Team rows plus the per-game metrics (all 13, or those named)."""
+    columns = per_game_metric_columns(weight)
+    if metrics is not None:
+        columns = {k: v for k, v in columns.items() if k in metrics}
+    return rows.withColumns(columns)
 
 
 GAME_SIDE_KEY = ["Season", "DayNum", "TeamID", "OppID", "Win"]
 
 
-def regular_season_team_rows(games: DataFrame, cutoff_day: int = TOURNEY_CUTOFF_DAY) -> DataFrame:
-    """Regular-season team rows with all per-game metrics: the base of every team statistic."""
-    return with_per_game_metrics(team_rows(filter_regular_season(games, cutoff_day)))
+def _possession_inputs(side: str) -> list[str]:
+    return [f"{side}FGA", f"{side}OR", f"{side}TO", f"{side}FTA"]
+
+
+# The team-row columns each per-game metric is computed from.
+METRIC_INPUTS = {
+    "TeamFGPct": ["TeamFGM", "TeamFGA"],
+    "Team3PPct": ["TeamFGM3", "TeamFGA3"],
+    "TeamFTPct": ["TeamFTM", "TeamFTA"],
+    "OppFGPct": ["OppFGM", "OppFGA"],
+    "Opp3PPct": ["OppFGM3", "OppFGA3"],
+    "OppFTPct": ["OppFTM", "OppFTA"],
+    "TeamPoss": _possession_inputs("Team"),
+    "OppPoss": _possession_inputs("Opp"),
+    "TeamOE": ["TeamScore", *_possession_inputs("Team")],
+    "TeamDE": ["OppScore", *_possession_inputs("Opp")],
+    "Team_eFGPct": ["TeamFGM", "TeamFGM3", "TeamFGA"],
+    "TeamTORate": _possession_inputs("Team"),
+    "Pace": [*_possession_inputs("Team"), *_possession_inputs("Opp")],
+}
+
+
+def regular_season_team_rows(
+    games: DataFrame, cutoff_day: int = TOURNEY_CUTOFF_DAY, columns: list[str] | None = None
+) -> DataFrame:
+    """Regular-season team rows with the per-game metrics: the base of every team statistic.
+
+    With `columns`, the result holds just those team-row and metric columns (in that order),
+    and the games scan reads just the columns they are computed from.
+    """
+    games = filter_regular_season(games, cutoff_day)
+    if columns is None:
+        return with_per_game_metrics(team_rows(games))
+    metrics = [c for c in columns if c in METRIC_INPUTS]
+    base = {c for c in columns if c not in METRIC_INPUTS}
+    for m in metrics:
+        base.update(METRIC_INPUTS[m])
+    unknown = base - set(TEAM_ROW_COLUMNS)
+    if unknown:
+        raise ValueError(f"unknown team-row columns {sorted(unknown)}")
+    rows = team_rows(games, [c for c in TEAM_ROW_COLUMNS if c in base])
+    return with_per_game_metrics(rows, metrics=metrics).select(*columns)
 
 
 # ---------------------------------------------------------------------------------------------

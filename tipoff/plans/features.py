@@ -6,16 +6,19 @@ and the label (tournament games won), then rounds them as the model expects.
 
 Plan shape, which holds at any data size:
 
-* `games` is scanned with only the needed columns and the day filter pushed into Parquet; each
-  game becomes two team rows through one inline generator.
-* Season means of all teams are one hash aggregate with partial aggregation.
-* The second-phase statistics (differentials, win rates, recent form) are only needed for
-  seeded teams, so their team rows are semi-joined to the seeded teams before the opponent
-  join and before the second aggregates: the big shuffles then carry only those rows. The
-  opponent means still come from all teams, as they must.
-* Ranking work filters `rankings` to one system and the pre-tournament days at the scan; the
-  broadcast tables are bounded by the number of seasons (or k per season).
-* The final joins are between per-team-season tables of seeded teams.
+* `games` is read in three passes, each with the day filter pushed into Parquet; each game
+  becomes two team rows through one inline generator.
+* Pass 1, all teams: one hash aggregate with map-side partial aggregation gives the season
+  means and the overall, venue and top-opponent win rates. Its result (one row per team and
+  season) is checkpointed, because it is used twice: as the features themselves and as the
+  opponents' means of pass 2.
+* Pass 2, seeded teams only: team rows are semi-joined to the seeded teams before the join to
+  the opponents' means and the differential aggregate, so that shuffle carries only them.
+* Pass 3, seeded teams only, five narrow columns: the last n games by a row_number filter
+  that Spark applies partly before the shuffle (at most n rows per team and map task).
+* Ranking work filters `rankings` to the pre-tournament days at the scan; the broadcast
+  tables are bounded by the number of seasons (or k per season).
+* The final joins are between per-team-season tables.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from tipoff.operators.averages import (
     OPPONENT_DIFFERENTIALS_SQL,
     SEASON_AVERAGES_SQL,
     adjusted_statistics,
-    season_averages,
+    season_mean_aggs,
 )
 from tipoff.operators.games import regular_season_team_rows
 from tipoff.operators.ratings import (
@@ -41,7 +44,14 @@ from tipoff.operators.ratings import (
 )
 from tipoff.operators.teams import attach_team_names, team_names
 from tipoff.operators.tournament import seed_numbers, tourney_teams, tourney_wins
-from tipoff.operators.win_rates import LAST_N, WIN_PERCENTAGES_SQL, win_rates
+from tipoff.operators.win_rates import (
+    LAST_N,
+    WIN_PERCENTAGES_SQL,
+    overall_rate_agg,
+    top_opponent_rate_agg,
+    venue_rate_aggs,
+    win_pct_last_n,
+)
 from tipoff.schemas import (
     DIFFERENTIAL_COLUMNS,
     FEATURE_TABLE_COLUMNS,
@@ -49,6 +59,7 @@ from tipoff.schemas import (
     RANK_FEATURE,
     ROUND_3DP_RATIO_COLUMNS,
     ROUND_WHOLE_COLUMNS,
+    SEASON_MEAN_COLUMNS,
     SEED_FEATURE,
     TEAM_SEASON,
     TOURNEY_CUTOFF_DAY,
@@ -96,6 +107,31 @@ def feature_table_projection() -> list[Column]:
     return cols
 
 
+def team_season_summary(
+    inputs: Inputs,
+    cutoff_day: int = TOURNEY_CUTOFF_DAY,
+    system: str = SNAPSHOT_SYSTEM,
+    top_k: int = TOP_K,
+) -> tuple[DataFrame, DataFrame]:
+    """(summary, snapshot): every team's season means and aggregate win rates, and the rank snapshot.
+
+    The summary comes from one pass over the games: each team row is flagged against the
+    season's top-k list (a broadcast of at most k rows per season) and a single hash aggregate
+    on (Season, TeamID) with map-side partial aggregation yields the 41 means and the overall,
+    venue and top-opponent win rates. It holds one row per team and season, is needed twice
+    (as the teams' own figures and as their opponents' means), and is therefore checkpointed
+    to the session's checkpoint folder: both uses read it back instead of re-scanning the games,
+    and a lost executor never re-runs the pass.
+    """
+    snapshot = ranking_snapshot(inputs.rankings, system, cutoff_day)
+    rows = regular_season_team_rows(inputs.games, cutoff_day)
+    flagged = flag_top_opponents(rows, top_k_ranked(snapshot, top_k))
+    summary = flagged.groupBy(*TEAM_SEASON).agg(
+        *season_mean_aggs(), overall_rate_agg(), *venue_rate_aggs(), top_opponent_rate_agg()
+    )
+    return summary.checkpoint(eager=True), snapshot
+
+
 def season_features(
     inputs: Inputs,
     seasons: list[int] | None = None,
@@ -107,23 +143,26 @@ def season_features(
     """The 63-column feature table for the chosen seasons (all seasons when None).
 
     Key (Season, TeamID); one row per team seeded that season that played at least one
-    regular-season game.
+    regular-season game. Building it runs the summary pass (see `team_season_summary`); the
+    rest stays lazy.
     """
     inp = restrict_seasons(inputs, seasons)
-    rows = regular_season_team_rows(inp.games, cutoff_day)
-    averages = season_averages(rows)
-
+    summary, snapshot = team_season_summary(inp, cutoff_day, system, top_k)
     seeded = tourney_teams(inp.seeds)
-    seeded_rows = rows.join(seeded, on=TEAM_SEASON, how="left_semi")
 
-    adjusted = adjusted_statistics(seeded_rows, averages)
-    snapshot = ranking_snapshot(inp.rankings, system, cutoff_day)
-    rates = win_rates(flag_top_opponents(seeded_rows, top_k_ranked(snapshot, top_k)), last_n)
+    # Second pass, over seeded teams' rows only: each game against the opponent's means.
+    seeded_rows = regular_season_team_rows(inp.games, cutoff_day).join(seeded, on=TEAM_SEASON, how="left_semi")
+    adjusted = adjusted_statistics(seeded_rows, summary.select(*TEAM_SEASON, *SEASON_MEAN_COLUMNS))
+
+    # Recent form needs the day order of five narrow columns only.
+    recent_rows = regular_season_team_rows(inp.games, cutoff_day, [*TEAM_SEASON, "DayNum", "OppID", "Win"])
+    recent = win_pct_last_n(recent_rows.join(seeded, on=TEAM_SEASON, how="left_semi"), last_n)
 
     table = (
-        averages.join(seeded, on=TEAM_SEASON, how="left_semi")
+        summary.join(seeded, on=TEAM_SEASON, how="left_semi")
         .join(adjusted, on=TEAM_SEASON, how="left")
-        .join(rates, on=TEAM_SEASON, how="left")
+        .join(recent, on=TEAM_SEASON, how="left")
+        .withColumn("last10gameswinperc", F.coalesce(F.col("last10gameswinperc"), F.lit(0.0)))
         .join(snapshot, on=TEAM_SEASON, how="left")
         .join(seed_numbers(inp.seeds), on=TEAM_SEASON, how="left")
         .join(tourney_wins(inp.tourney_results), on=TEAM_SEASON, how="left")
@@ -134,12 +173,16 @@ def season_features(
 
 def team_season_table(inputs: Inputs, cutoff_day: int = TOURNEY_CUTOFF_DAY) -> DataFrame:
     """Season means, differentials and win rates of every team (seeded or not), unrounded."""
+    summary, _ = team_season_summary(inputs, cutoff_day)
     rows = regular_season_team_rows(inputs.games, cutoff_day)
-    averages = season_averages(rows)
-    snapshot = ranking_snapshot(inputs.rankings, cutoff_day=cutoff_day)
-    rates = win_rates(flag_top_opponents(rows, top_k_ranked(snapshot)))
-    return averages.join(adjusted_statistics(rows, averages), on=TEAM_SEASON, how="left").join(
-        rates, on=TEAM_SEASON, how="left"
+    adjusted = adjusted_statistics(rows, summary.select(*TEAM_SEASON, *SEASON_MEAN_COLUMNS))
+    recent = win_pct_last_n(
+        regular_season_team_rows(inputs.games, cutoff_day, [*TEAM_SEASON, "DayNum", "OppID", "Win"])
+    )
+    return (
+        summary.join(adjusted, on=TEAM_SEASON, how="left")
+        .join(recent, on=TEAM_SEASON, how="left")
+        .withColumn("last10gameswinperc", F.coalesce(F.col("last10gameswinperc"), F.lit(0.0)))
     )
 
 
