@@ -31,7 +31,7 @@ from tipoff.schemas import (
 )
 from tipoff.session import new_run_folder
 from tipoff.sources.inputs import Inputs, input_row_counts, read_inputs
-from tipoff.sources.stages import export_square_matrix, load_stage, save_stage
+from tipoff.sources.stages import export_square_matrix, load_stage, read_table_back, save_stage, write_table
 from tipoff.operators.averages import AVERAGE_DIFFERENTIALS_SQL, OPPONENT_DIFFERENTIALS_SQL, SEASON_AVERAGES_SQL
 from tipoff.operators.games import TEAM_ROWS_WITH_METRICS_SQL
 from tipoff.operators.ratings import RANKING_SNAPSHOT_SQL
@@ -103,7 +103,11 @@ def attach_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and nulls of every column of the five inputs."""
-    i = _inputs(spark, data_dir)
+    return null_profile_of_inputs(_inputs(spark, data_dir))
+
+
+def null_profile_of_inputs(i: Inputs) -> DataFrame:
+    """(table_name, column_name, row_count, null_count) for every column of the five inputs."""
     parts = [summaries.null_profile_of_table(df, name) for name, df in i.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -351,6 +355,27 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.null_counts(prep.impute_mean(f, MEAN_IMPUTED), FEATURE_TABLE_COLUMNS)
 
 
+def fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table after mean imputation with every remaining missing number set to 0."""
+    f = _stored_features(_inputs(spark, data_dir))
+    filled = prep.fill_zero(prep.impute_mean(f, MEAN_IMPUTED), FEATURES + [LABEL])
+    return filled.select(*K, "TeamName", *[F.col(f"`{c}`") for c in FEATURES + [LABEL]])
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled feature table with the 59 features as population z-scores."""
+    filled = fill_zero(spark, data_dir)
+    return prep.standardize(filled, FEATURES)
+
+
+def export_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table written as headed CSV below a new run folder, read back by name."""
+    features = _features(_inputs(spark, data_dir))
+    path = new_run_folder(spark, "export_features") + "/features"
+    write_table(features, path, "csv")
+    return read_table_back(spark, path, features.schema, "csv")
+
+
 # ---------------------------------------------------------------------------------------------
 # Batch preparation
 

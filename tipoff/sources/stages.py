@@ -17,7 +17,14 @@ from tipoff.sources.inputs import conform
 
 def _writer(df: DataFrame, fmt: str):
     w = df.write.format(fmt)
-    return w.option("header", True) if fmt == "csv" else w
+    if fmt != "csv":
+        return w
+    # Spark's CSV writer trims values by default; names with edge spaces must stay as they are.
+    return (
+        w.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
 
 
 def _reader(spark: SparkSession, fmt: str):
