@@ -80,54 +80,101 @@ WIN_RATE_OUTPUT = StructType(
     ]
 )
 
+COUNT_COLUMNS = [
+    "games",
+    "wins",
+    "home_games",
+    "home_wins",
+    "away_games",
+    "away_wins",
+    "neutral_games",
+    "neutral_wins",
+]
+RECENT_COLUMNS = [
+    StructField("recent_days", ArrayType(IntegerType())),
+    StructField("recent_opps", ArrayType(LongType())),
+    StructField("recent_wins", ArrayType(IntegerType())),
+]
+
 # Per team and season: games and wins overall and per venue, and the latest games (day,
 # opponent, result) kept in recency order, at most n of them.
-WIN_RATE_STATE = StructType(
-    [
-        StructField("games", LongType()),
-        StructField("wins", LongType()),
-        StructField("home_games", LongType()),
-        StructField("home_wins", LongType()),
-        StructField("away_games", LongType()),
-        StructField("away_wins", LongType()),
-        StructField("neutral_games", LongType()),
-        StructField("neutral_wins", LongType()),
-        StructField("recent_days", ArrayType(IntegerType())),
-        StructField("recent_opps", ArrayType(LongType())),
-        StructField("recent_wins", ArrayType(IntegerType())),
-    ]
+WIN_RATE_STATE = StructType([StructField(c, LongType()) for c in COUNT_COLUMNS] + RECENT_COLUMNS)
+
+# The same summary for the rows of one Arrow batch, keyed by team and season.
+WIN_RATE_PARTIAL = StructType(
+    [StructField("Season", IntegerType()), StructField("TeamID", LongType())] + list(WIN_RATE_STATE.fields)
 )
 
+_RECENT_ORDER = ["DayNum", "OppID", "Win"]
+
 
 def _share(wins: int, games: int) -> float:
     return float(wins) / float(games) if games else 0.0
 
 
+def summarize_batch(rows: pd.DataFrame, n: int) -> pd.DataFrame:
+    """One WIN_RATE_PARTIAL row per (Season, TeamID) of `rows`: counts and its latest n games."""
+    win = rows["Win"].astype("int64")
+    loc = rows["TeamLoc"]
+    flags = pd.DataFrame({"Season": rows["Season"], "TeamID": rows["TeamID"], "games": 1, "wins": win})
+    for prefix, code in (("home", "H"), ("away", "A"), ("neutral", "N")):
+        at = (loc == code).fillna(False).astype("int64")
+        flags[f"{prefix}_games"] = at
+        flags[f"{prefix}_wins"] = at * win
+    counts = flags.groupby(TEAM_SEASON, sort=False).sum().reset_index()
+    latest = (
+        rows[[*TEAM_SEASON, *_RECENT_ORDER]]
+        .sort_values([*TEAM_SEASON, *_RECENT_ORDER], ascending=[True, True, False, False, False], kind="mergesort")
+        .groupby(TEAM_SEASON, sort=False)
+        .head(n)
+    )
+    lists = (
+        latest.groupby(TEAM_SEASON, sort=False)
+        .agg(recent_days=("DayNum", list), recent_opps=("OppID", list), recent_wins=("Win", list))
+        .reset_index()
+    )
+    return counts.merge(lists, on=TEAM_SEASON, how="inner")[[f.name for f in WIN_RATE_PARTIAL.fields]]
+
+
+def _batch_summaries(n: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                yield summarize_batch(rows, n)
+
+    return summarize
+
+
+def _latest_n(parts: list[pd.DataFrame], n: int) -> pd.DataFrame:
+    return (
+        pd.concat(parts, ignore_index=True)
+        .sort_values(_RECENT_ORDER, ascending=False, kind="mergesort")
+        .head(n)
+    )
+
+
 def _win_rate_updater(n: int):
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             s = state.get
-            counts = list(s[:8])
-            recent = pd.DataFrame({"DayNum": list(s[8]), "OppID": list(s[9]), "Win": list(s[10])})
+            counts = [int(x) for x in s[: len(COUNT_COLUMNS)]]
+            recent = pd.DataFrame({"DayNum": list(s[-3]), "OppID": list(s[-2]), "Win": list(s[-1])})
         else:
-            counts = [0] * 8
+            counts = [0] * len(COUNT_COLUMNS)
             recent = pd.DataFrame({"DayNum": [], "OppID": [], "Win": []})
-        # The group's rows come in Arrow-sized chunks; each is folded in and dropped, so the
-        # memory held is one chunk plus n recent games whatever the group's size.
+        # Each incoming row is already one batch's summary of this group (counts and at most n
+        # games), so the memory held is one chunk of summaries plus n recent games.
         for chunk in chunks:
-            win = chunk["Win"].astype("int64")
-            loc = chunk["TeamLoc"]
-            counts[0] += len(chunk)
-            counts[1] += int(win.sum())
-            for i, code in ((2, "H"), (4, "A"), (6, "N")):
-                at = loc == code
-                counts[i] += int(at.sum())
-                counts[i + 1] += int(win[at].sum())
-            recent = (
-                pd.concat([recent, chunk[["DayNum", "OppID", "Win"]]], ignore_index=True)
-                .sort_values(["DayNum", "OppID", "Win"], ascending=False, kind="mergesort")
-                .head(n)
+            for i, c in enumerate(COUNT_COLUMNS):
+                counts[i] += int(chunk[c].sum())
+            arrived = pd.DataFrame(
+                {
+                    "DayNum": [int(x) for xs in chunk["recent_days"] for x in xs],
+                    "OppID": [int(x) for xs in chunk["recent_opps"] for x in xs],
+                    "Win": [int(x) for xs in chunk["recent_wins"] for x in xs],
+                }
             )
+            recent = _latest_n([recent, arrived], n)
         days = [int(x) for x in recent["DayNum"]]
         opps = [int(x) for x in recent["OppID"]]
         wins = [int(x) for x in recent["Win"]]
@@ -149,9 +196,15 @@ def _win_rate_updater(n: int):
 
 
 def win_rate_updates(games: DataFrame, n: int = LAST_N, cutoff_day: int = TOURNEY_CUTOFF_DAY) -> DataFrame:
-    """Running win rates per team and season; a late game enters the last n when its day is later."""
-    rows = regular_season_team_rows(games, cutoff_day).select(*TEAM_SEASON, "DayNum", "OppID", "TeamLoc", "Win")
-    return rows.groupBy(*TEAM_SEASON).applyInPandasWithState(
+    """Running win rates per team and season; a late game enters the last n when its day is later.
+
+    Before the shuffle, each Arrow batch of each input partition is reduced to one summary row
+    per team and season (counts and its latest n games), so a team with a large share of the
+    rows sends a handful of summaries, not its rows, to the task that keeps its state.
+    """
+    rows = regular_season_team_rows(games, cutoff_day, [*TEAM_SEASON, "DayNum", "OppID", "TeamLoc", "Win"])
+    partial = rows.mapInPandas(_batch_summaries(n), WIN_RATE_PARTIAL)
+    return partial.groupBy(*TEAM_SEASON).applyInPandasWithState(
         _win_rate_updater(n),
         outputStructType=WIN_RATE_OUTPUT,
         stateStructType=WIN_RATE_STATE,
