@@ -16,6 +16,9 @@ CASES = {
     "preview": (jobs.preview, jobs.PREVIEW_SQL),
     "impute_mean": (jobs.impute_mean, jobs.IMPUTE_MEAN_SQL),
     "null_profile": (jobs.null_profile, jobs.NULL_PROFILE_SQL),
+    "fill_zero": (jobs.fill_zero, jobs.FILLED_FEATURES_SQL),
+    "standardize": (jobs.standardize, jobs.STANDARDIZED_FEATURES_SQL),
+    "export_features": (jobs.export_features, features.SEASON_FEATURES_SQL),
     "feature_summary": (jobs.feature_summary, jobs.FEATURE_SUMMARY_SQL),
     "correlation_matrix": (jobs.correlation_matrix, jobs.CORRELATION_MATRIX_SQL),
     "prune_correlated": (jobs.prune_correlated, jobs.PRUNE_CORRELATED_SQL),

@@ -29,7 +29,7 @@ from tipoff.schemas import (
     SHOOTING_PCT,
     WIN_RATE_COLUMNS,
 )
-from tipoff.session import new_run_folder
+from tipoff.session import checkpointed, new_run_folder
 from tipoff.sources.inputs import Inputs, input_row_counts, read_inputs
 from tipoff.sources.stages import export_square_matrix, load_stage, read_table_back, save_stage, write_table
 from tipoff.operators.averages import AVERAGE_DIFFERENTIALS_SQL, OPPONENT_DIFFERENTIALS_SQL, SEASON_AVERAGES_SQL
@@ -83,7 +83,7 @@ def _features(inp: Inputs) -> DataFrame:
 
 def _stored_features(inp: Inputs) -> DataFrame:
     """The feature table checkpointed once, for jobs that fit statistics on it in several passes."""
-    return _features(inp).checkpoint(eager=True)
+    return checkpointed(_features(inp))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -65,6 +65,7 @@ from tipoff.schemas import (
     TOURNEY_CUTOFF_DAY,
     WIN_RATE_COLUMNS,
 )
+from tipoff.session import checkpointed
 from tipoff.sources.inputs import Inputs
 
 
@@ -129,7 +130,7 @@ def team_season_summary(
     summary = flagged.groupBy(*TEAM_SEASON).agg(
         *season_mean_aggs(), overall_rate_agg(), *venue_rate_aggs(), top_opponent_rate_agg()
     )
-    return summary.checkpoint(eager=True), snapshot
+    return checkpointed(summary), snapshot
 
 
 def season_features(

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -36,3 +36,9 @@ def checkpoint_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder path, unique to this call, below the checkpoint folder (not yet created)."""
     return f"{checkpoint_folder(spark)}/tipoff-runs/{job}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` computed once and stored in the checkpoint folder; the result reads that copy."""
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
