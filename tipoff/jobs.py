@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tipoff.operators import averages as avg_ops
 from tipoff.operators import games as game_ops
 from tipoff.operators import prep, ratings, summaries, teams, tournament, win_rates
-from tipoff.plans.features import rounded_3dp, rounded_whole, team_season_table
+from tipoff.plans.features import compile_features as assemble_and_project
+from tipoff.plans.features import feature_stages, rounded_3dp, rounded_whole, team_season_table
 from tipoff.plans.features import season_features as build_season_features
 from tipoff.plans.model_ready import ModelReadyRun
 from tipoff.plans.model_ready import model_ready_features as run_model_ready
@@ -322,6 +323,22 @@ def season_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(_inputs(spark, data_dir))
 
 
+def compile_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table assembled from stage tables stored per season and read back.
+
+    Each stage (team summaries, seeded teams, differentials, recent form, ranks, seeds,
+    tournament wins) is written below a new run folder partitioned by Season, so one season
+    can be recomputed and replaced on its own; the assembly reads the stored stages.
+    """
+    i = _inputs(spark, data_dir)
+    folder = new_run_folder(spark, "compile_features")
+    stored = {}
+    for name, stage in feature_stages(i).items():
+        save_stage(stage, f"{folder}/{name}")
+        stored[name] = load_stage(spark, f"{folder}/{name}", stage.schema)
+    return assemble_and_project(stored, _names(i))
+
+
 def round_whole_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and box means and count differentials of every team, as whole numbers."""
     return rounded_whole(team_season_table(_inputs(spark, data_dir)))

@@ -133,43 +133,78 @@ def team_season_summary(
     return checkpointed(summary), snapshot
 
 
-def season_features(
+# Names of the per-team-season tables the feature table is assembled from, in join order.
+FEATURE_STAGES = ["team_summary", "tourney_teams", "adjusted_stats", "recent_form", "elo_rank", "seeds", "tourney_wins"]
+
+
+def feature_stages(
     inputs: Inputs,
-    seasons: list[int] | None = None,
     cutoff_day: int = TOURNEY_CUTOFF_DAY,
     system: str = SNAPSHOT_SYSTEM,
     top_k: int = TOP_K,
     last_n: int = LAST_N,
-) -> DataFrame:
-    """The 63-column feature table for the chosen seasons (all seasons when None).
+) -> dict[str, DataFrame]:
+    """The tables the feature table is assembled from, each keyed by (Season, TeamID).
 
-    Key (Season, TeamID); one row per team seeded that season that played at least one
-    regular-season game. Building it runs the summary pass (see `team_season_summary`); the
-    rest stays lazy.
+    `team_summary` covers all teams (it also supplies the opponents' means); the differentials
+    and recent form are computed for seeded teams only. Building them runs the summary pass
+    (see `team_season_summary`); the rest stays lazy.
     """
-    inp = restrict_seasons(inputs, seasons)
-    summary, snapshot = team_season_summary(inp, cutoff_day, system, top_k)
-    seeded = tourney_teams(inp.seeds)
+    summary, snapshot = team_season_summary(inputs, cutoff_day, system, top_k)
+    seeded = tourney_teams(inputs.seeds)
 
     # Second pass, over seeded teams' rows only: each game against the opponent's means.
-    seeded_rows = regular_season_team_rows(inp.games, cutoff_day).join(seeded, on=TEAM_SEASON, how="left_semi")
+    seeded_rows = regular_season_team_rows(inputs.games, cutoff_day).join(seeded, on=TEAM_SEASON, how="left_semi")
     adjusted = adjusted_statistics(seeded_rows, summary.select(*TEAM_SEASON, *SEASON_MEAN_COLUMNS))
 
     # Recent form needs the day order of five narrow columns only.
-    recent_rows = regular_season_team_rows(inp.games, cutoff_day, [*TEAM_SEASON, "DayNum", "OppID", "Win"])
+    recent_rows = regular_season_team_rows(inputs.games, cutoff_day, [*TEAM_SEASON, "DayNum", "OppID", "Win"])
     recent = win_pct_last_n(recent_rows.join(seeded, on=TEAM_SEASON, how="left_semi"), last_n)
 
-    table = (
-        summary.join(seeded, on=TEAM_SEASON, how="left_semi")
-        .join(adjusted, on=TEAM_SEASON, how="left")
-        .join(recent, on=TEAM_SEASON, how="left")
-        .withColumn("last10gameswinperc", F.coalesce(F.col("last10gameswinperc"), F.lit(0.0)))
-        .join(snapshot, on=TEAM_SEASON, how="left")
-        .join(seed_numbers(inp.seeds), on=TEAM_SEASON, how="left")
-        .join(tourney_wins(inp.tourney_results), on=TEAM_SEASON, how="left")
-    )
-    table = attach_team_names(table, team_names(inp.teams))
-    return table.select(feature_table_projection())
+    return {
+        "team_summary": summary,
+        "tourney_teams": seeded,
+        "adjusted_stats": adjusted,
+        "recent_form": recent,
+        "elo_rank": snapshot,
+        "seeds": seed_numbers(inputs.seeds),
+        "tourney_wins": tourney_wins(inputs.tourney_results),
+    }
+
+
+def assemble_features(stages: dict[str, DataFrame], names: DataFrame) -> DataFrame:
+    """Seeded teams' summaries with every other stage left-joined on (Season, TeamID), and names.
+
+    Unrounded; a seeded team with no regular-season game has no summary and no row. All joins
+    are between per-team-season tables.
+    """
+    table = stages["team_summary"].join(stages["tourney_teams"], on=TEAM_SEASON, how="left_semi")
+    for name in FEATURE_STAGES[2:]:
+        table = table.join(stages[name], on=TEAM_SEASON, how="left")
+    table = table.withColumn("last10gameswinperc", F.coalesce(F.col("last10gameswinperc"), F.lit(0.0)))
+    return attach_team_names(table, names)
+
+
+def compile_features(stages: dict[str, DataFrame], names: DataFrame) -> DataFrame:
+    """The 63-column feature table from its stage tables: assembled, rounded and projected."""
+    return assemble_features(stages, names).select(feature_table_projection())
+
+
+def season_features(
+    inputs: Inputs,
+    seasons: list[int] | None = None,
+    cutoff_day: int = TOURNEY_CUTOFF_DAY,
+    system: str = SNAPSHOT_SYSTEM,
+    top_k: int = TOP_K,
+    last_n: int = LAST_N,
+) -> DataFrame:
+    """The 63-column feature table for the chosen seasons (all seasons when None).
+
+    Key (Season, TeamID); one row per team seeded that season that played at least one
+    regular-season game.
+    """
+    inp = restrict_seasons(inputs, seasons)
+    return compile_features(feature_stages(inp, cutoff_day, system, top_k, last_n), team_names(inp.teams))
 
 
 def team_season_table(inputs: Inputs, cutoff_day: int = TOURNEY_CUTOFF_DAY) -> DataFrame:
