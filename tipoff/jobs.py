@@ -84,7 +84,7 @@ def _features(inp: Inputs) -> DataFrame:
 
 def _stored_features(inp: Inputs) -> DataFrame:
     """The feature table checkpointed once, for jobs that fit statistics on it in several passes."""
-    return checkpointed(_features(inp))
+    return checkpointed(_features(inp), "features")
 
 
 # ---------------------------------------------------------------------------------------------

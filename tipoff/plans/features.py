@@ -120,8 +120,8 @@ def team_season_summary(
     season's top-k list (a broadcast of at most k rows per season) and a single hash aggregate
     on (Season, TeamID) with map-side partial aggregation yields the 41 means and the overall,
     venue and top-opponent win rates. It holds one row per team and season, is needed twice
-    (as the teams' own figures and as their opponents' means), and is therefore checkpointed
-    to the session's checkpoint folder: both uses read it back instead of re-scanning the games,
+    (as the teams' own figures and as their opponents' means), and is therefore written below
+    the session's checkpoint folder: both uses read it back instead of re-scanning the games,
     and a lost executor never re-runs the pass.
     """
     snapshot = ranking_snapshot(inputs.rankings, system, cutoff_day)
@@ -130,7 +130,7 @@ def team_season_summary(
     summary = flagged.groupBy(*TEAM_SEASON).agg(
         *season_mean_aggs(), overall_rate_agg(), *venue_rate_aggs(), top_opponent_rate_agg()
     )
-    return checkpointed(summary), snapshot
+    return checkpointed(summary, "team_summary"), snapshot
 
 
 # Names of the per-team-season tables the feature table is assembled from, in join order.

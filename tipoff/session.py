@@ -38,7 +38,14 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_folder(spark)}/tipoff-runs/{job}-{uuid.uuid4().hex}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """`df` computed once and stored in the checkpoint folder; the result reads that copy."""
-    checkpoint_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
+    """`df` computed once and written as Parquet below the checkpoint folder; the result reads it.
+
+    This cuts the lineage as `DataFrame.checkpoint` does, but computes the plan once (an
+    unpersisted checkpoint computes it again to write it), stores it columnar, and gives the
+    planner the stored size for its join choices.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
