@@ -11,6 +11,7 @@ from tipoff.plans import features
 CASES = {
     "season_features": (jobs.season_features, features.SEASON_FEATURES_SQL),
     "compile_features": (jobs.compile_features, features.SEASON_FEATURES_SQL),
+    "union_seasons": (jobs.union_seasons, features.SEASON_FEATURES_SQL),
     "round_whole": (jobs.round_whole_job, features.ROUND_WHOLE_SQL),
     "round_3dp": (jobs.round_3dp_job, features.ROUND_3DP_SQL),
     "keep_tourney_teams": (jobs.keep_tourney_teams, jobs.KEEP_TOURNEY_TEAMS_SQL),

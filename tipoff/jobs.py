@@ -15,6 +15,7 @@ from tipoff.operators import games as game_ops
 from tipoff.operators import prep, ratings, summaries, teams, tournament, win_rates
 from tipoff.plans.features import compile_features as assemble_and_project
 from tipoff.plans.features import feature_stages, rounded_3dp, rounded_whole, team_season_table
+from tipoff.plans.features import union_seasons as concat_seasons
 from tipoff.plans.features import season_features as build_season_features
 from tipoff.plans.model_ready import ModelReadyRun
 from tipoff.plans.model_ready import model_ready_features as run_model_ready
@@ -339,6 +340,19 @@ def compile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble_and_project(stored, _names(i))
 
 
+def union_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table built separately for the earlier and the later seeded seasons, then
+    concatenated: what adding a new season to stored earlier seasons produces."""
+    i = _inputs(spark, data_dir)
+    first, last = i.seeds.agg(F.min("Season"), F.max("Season")).first()
+    if first is None:
+        return _features(i)
+    middle = (first + last) // 2
+    earlier = build_season_features(i, seasons=list(range(first, middle + 1)))
+    later = build_season_features(i, seasons=list(range(middle + 1, last + 1)))
+    return concat_seasons([earlier, later])
+
+
 def round_whole_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and box means and count differentials of every team, as whole numbers."""
     return rounded_whole(team_season_table(_inputs(spark, data_dir)))

@@ -207,6 +207,19 @@ def season_features(
     return compile_features(feature_stages(inp, cutoff_day, system, top_k, last_n), team_names(inp.teams))
 
 
+def union_seasons(tables: list[DataFrame]) -> DataFrame:
+    """Feature tables built for disjoint sets of seasons, concatenated by column name.
+
+    Every statistic of the feature table is per season, so a table built season range by
+    season range and concatenated equals the one built for all seasons at once; a new season
+    can thus be added without recomputing the earlier ones.
+    """
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out
+
+
 def team_season_table(inputs: Inputs, cutoff_day: int = TOURNEY_CUTOFF_DAY) -> DataFrame:
     """Season means, differentials and win rates of every team (seeded or not), unrounded."""
     summary, _ = team_season_summary(inputs, cutoff_day)
