@@ -507,12 +507,16 @@ def rank_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per season, 20-bin histograms of per-game and season-mean scoring and defence metrics."""
+    """Per season, 20-bin histograms of per-game and season-mean scoring and defence metrics.
+
+    Only the columns these metrics come from are read: the games scan keeps the scores and
+    the opponent's possession inputs, and the season means are those of the two scores.
+    """
     i = _inputs(spark, data_dir)
-    rows = _rows(i)
-    means = avg_ops.season_averages(rows)
-    diffs = avg_ops.opponent_differentials(
-        avg_ops.join_opponent_averages(rows, means, avg_ops.DIFFERENTIAL_OPP_INPUTS)
+    rows = _rows(i, ["Season", "TeamID", "OppID", "TeamScore", "OppScore", "TeamDE"])
+    means = rows.groupBy(*K).agg(*avg_ops.season_mean_aggs(["TeamScore", "OppScore"]))
+    diffs = avg_ops.join_opponent_averages(rows, means, ["OppScore"]).withColumn(
+        "PointsScoredDiff", avg_ops.differential_columns()["PointsScoredDiff"]
     )
     per_game = diffs.select(
         "Season",
@@ -523,7 +527,7 @@ def metric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     game_long = per_game.unpivot(["Season"], ["TeamScore", "OppScore", "TeamDE", "PointsScoredDiff"], "column_name", "v")
     team_means = means.select(*K, F.col("TeamScore").alias("TeamScore_mean")).join(
-        avg_ops.average_differentials(diffs).select(*K, F.col("PointsScoredDiff").alias("PointsScoredDiff_mean")),
+        diffs.groupBy(*K).agg(F.avg("PointsScoredDiff").alias("PointsScoredDiff_mean")),
         on=K,
         how="inner",
     )
