@@ -573,10 +573,9 @@ def points_diff_by_tourney_wins(spark: SparkSession, data_dir: str) -> DataFrame
 def joint_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, 2-D counts of a team's points against its opponent's mean points allowed."""
     i = _inputs(spark, data_dir)
-    rows = _rows(i)
-    joined = avg_ops.join_opponent_averages(
-        rows.select("Season", "OppID", "TeamScore"), avg_ops.season_averages(rows), ["OppScore"]
-    )
+    rows = _rows(i, ["Season", "TeamID", "OppID", "TeamScore", "OppScore"])
+    means = rows.groupBy(*K).agg(*avg_ops.season_mean_aggs(["OppScore"]))
+    joined = avg_ops.join_opponent_averages(rows.select("Season", "OppID", "TeamScore"), means, ["OppScore"])
     return summaries.joint_histogram(joined, "TeamScore", "OppScore_OppAvg", ["Season"], 20)
 
 
