@@ -8,6 +8,8 @@ temporary folder, which is then set as its checkpoint folder.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -49,3 +51,16 @@ def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Give this package to the executors' Python workers, once a session.
+
+    Jobs whose functions run in Python workers call this, so the package need not be installed there.
+    """
+    package = os.path.dirname(os.path.abspath(__file__))
+    name = f"{os.path.basename(package)}-package"
+    sc = spark.sparkContext
+    if f"{name}.zip" not in sc._python_includes:
+        base = os.path.join(tempfile.mkdtemp(prefix=f"{name}-"), name)
+        sc.addPyFile(shutil.make_archive(base, "zip", os.path.dirname(package), os.path.basename(package)))
