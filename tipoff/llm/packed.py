@@ -25,7 +25,7 @@ def bucket_count(spark: SparkSession) -> int:
 
 def pack(values: np.ndarray) -> bytes:
     """Integers as bytes, all first bytes before all second bytes: high bytes are mostly equal, so they compress away."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.dtype.itemsize).T.tobytes()
 
 
 def unpack(blob: bytes, kind: type) -> np.ndarray:
@@ -38,19 +38,18 @@ def unpack_all(blobs: list[bytes], kind: type) -> np.ndarray:
 
 
 def deal(hashes: np.ndarray, columns: list[np.ndarray], buckets: int) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
-    """(bucket, the low 32 bits of its hashes, the columns' values beside them), for each bucket with hashes.
+    """(bucket, its hashes, the columns' values beside them), for each bucket with hashes.
 
-    The bucket comes from the high bits, so the low bits that are kept tell hashes of one bucket apart
-    but for chance matches; callers check what they find.
+    The bucket comes from the high bits, so the low bits alone tell hashes of one bucket apart, but for
+    chance matches. Callers that check what they find can leave out the high ones.
     """
     order = np.argsort(hashes)
     hashes = hashes[order]
     bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     starts = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets)))
-    low = hashes.astype(np.uint32)
     columns = [x[order] for x in columns]
     for begin, end in zip(starts, np.append(starts[1:], len(hashes))):
-        yield int(bucket[begin]), low[begin:end], [x[begin:end] for x in columns]
+        yield int(bucket[begin]), hashes[begin:end], [x[begin:end] for x in columns]
 
 
 def runs(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

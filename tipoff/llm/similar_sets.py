@@ -133,7 +133,7 @@ def _scan(percent: int, width: int, buckets: int):
             none = [None] * len(parts)
             return pa.RecordBatch.from_pydict(
                 {"doc_id": none, "n_shingles": none, "key_a": none, "key_b": none, "sketch": none}
-                | {"bucket": [b for b, _, _ in parts], "slots": [pack(s) for _, s, _ in parts], "owners": [pack(o) for _, _, (o,) in parts]},
+                | {"bucket": [b for b, _, _ in parts], "slots": [pack(s.astype(np.uint32)) for _, s, _ in parts], "owners": [pack(o) for _, _, (o,) in parts]},
                 schema=schema,
             )
 

@@ -92,6 +92,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """64-bit hash of each run of bytes, the same wherever it stands."""
+    power, inverse = _powers_for(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_CODES_LOWER if lower else _CODES)[data] * power[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * inverse[start])
+
+
 def segment(texts: pa.Array, kind: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:
     """Split texts into runs of bytes of `kind`. `lower` hashes A-Z as a-z."""
     data, offsets = text_bytes(texts)
@@ -103,11 +111,7 @@ def segment(texts: pa.Array, kind: np.ndarray = NOT_SPACE, lower: bool = False)
     starts[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    power, inverse = _powers_for(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_CODES_LOWER if lower else _CODES)[data] * power[: len(data)], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * inverse[start])
-    return Words(data, start, end, np.searchsorted(start, offsets), hashes)
+    return Words(data, start, end, np.searchsorted(start, offsets), run_hashes(data, start, end, lower))
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
