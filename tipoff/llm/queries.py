@@ -7,14 +7,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipoff.llm.labels import held_out
 from tipoff.llm.mixture import mixture
+from tipoff.llm.nbsvm import fit_quality, score_quality
 from tipoff.llm.phrase_index import contamination
+from tipoff.llm.quality_rules import judged_documents
 from tipoff.llm.repeated_passages import without_repeats
 from tipoff.llm.similar_sets import similar_documents
 from tipoff.llm.token_files import read_token_files, write_token_files
+from tipoff.llm.toxicity import fit_lexicon, score_texts
+from tipoff.llm.url_rules import Rule, judge_urls
 from tipoff.session import new_run_folder
 
 
+#: Sites and sections that a crawl keeps or leaves out.
+URL_RULES = [
+    Rule("org", "/", "allow"),
+    Rule("example.org", "/es/", "block"),
+    Rule("example.org", "/en/1", "block"),
+    Rule("com", "/fr/", "allow"),
+    Rule("com", "/de/", "block"),
+]
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -66,3 +81,27 @@ def tokenized(docs: DataFrame, tokenizer: str) -> DataFrame:
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of `documents` in compressed files: where each document starts, its length and checksum."""
     return tokenized(_table(spark, data_dir, "documents"), tokenizer_json())
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a crawl keeps each of `pages`, and by which rule."""
+    return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules measure in `documents`, and which they keep."""
+    return judged_documents(_table(spark, data_dir, "documents"), ["doc_id"]).select("doc.doc_id", "*").drop("doc")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each of `documents` is toxic, learned from `labels`; a fifth of them is held out."""
+    docs = _table(spark, data_dir, "documents")
+    scored = score_texts(docs, fit_lexicon(docs, _table(spark, data_dir, "labels")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each of `documents` is of good quality, learned from `labels`; a fifth of them is held out."""
+    docs = _table(spark, data_dir, "documents")
+    scored = score_quality(docs, fit_quality(docs, _table(spark, data_dir, "labels")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
