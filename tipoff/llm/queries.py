@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tipoff.llm.labels import held_out
 from tipoff.llm.mixture import mixture
 from tipoff.llm.nbsvm import fit_quality, score_quality
+from tipoff.llm.personal_data import PATTERNS, find_personal_data
 from tipoff.llm.phrase_index import contamination
 from tipoff.llm.quality_rules import judged_documents
 from tipoff.llm.repeated_passages import without_repeats
@@ -105,3 +106,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     scored = score_quality(docs, fit_quality(docs, _table(spark, data_dir, "labels")))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where `documents` hold personal data: counts of each kind, and all spans as kind:start:end."""
+    found = find_personal_data(_table(spark, data_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    number = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(number, PATTERNS), F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"), listed(F.array_sort(F.concat("base", "added"))).alias("spans")
+    )
