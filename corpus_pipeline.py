@@ -20,7 +20,7 @@ from tipoff.session import checkpointed
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return judged_documents(docs).where("kept").select(docs.columns)
+    return judged_documents(docs).where("kept").select("doc.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

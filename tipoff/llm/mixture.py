@@ -162,14 +162,16 @@ def mixed_documents(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed
     A document comes back once for each pass over its source that takes some of it, with the taken
     words of that pass in `text`, in order; a wholly taken document keeps its text as it is.
     """
-    docs = checkpointed(docs.withColumn("row_id", F.monotonically_increasing_id()), "documents")
+    columns = docs.columns
+    whole = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "source", "text", F.struct("*").alias("doc"))
+    docs = checkpointed(whole.select("row_id", "doc"), "documents").select("row_id", "doc.doc_id", "doc.source", "doc.text", "doc")
     _, taken = mixture(docs, share, most, seed)
     spans = taken.groupBy("row_id", "turn").agg(F.sort_array(F.collect_list(F.struct("begin", "words"))).alias("spans"), F.sum("words").alias("n"))
-    words = F.regexp_extract_all("text", F.lit(f"({WORD})"))
-    part = F.concat_ws(" ", F.flatten(F.transform("spans", lambda s: F.slice(words, s["begin"].cast("int") + 1, s["words"].cast("int")))))
-    whole = F.regexp_count("text", F.lit(WORD)) == F.col("n")
-    columns = [c for c in docs.columns if c != "row_id"]
-    out = docs.join(spans, "row_id").withColumn("text", F.when(whole, F.col("text")).otherwise(part))
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    part = F.concat_ws(" ", F.flatten(F.transform("spans", lambda s: F.slice("words", s["begin"].cast("int") + 1, s["words"].cast("int")))))
+    out = docs.select("row_id", "doc").join(spans, "row_id").select("doc", "spans", "n", F.col("doc.text").alias("text"))
+    out = out.select("*", words.alias("words")).select("doc", F.when(F.size("words") == F.col("n"), F.col("text")).otherwise(part).alias("text"))
+    new = {"text": F.col("text")}
     if "n_chars" in columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(columns)
+        new["n_chars"] = F.length("text").cast(dict(out.select("doc.*").dtypes)["n_chars"])
+    return out.select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in columns))

@@ -16,6 +16,8 @@ from tipoff.session import checkpointed
 #: Base rules: fewer words than this, or a larger share (in %) of words in repeated 3-word windows, is never kept.
 LEAST_WORDS = 50
 MOST_REPEATED = 50
+#: Lines added to a text's own when its share of duplicate lines is taken, so that one pair in a short text is none.
+ADDED_LINES = 5
 #: Measures and the least distance above the usual range at which a text stands out.
 SLACK = {"symbols": 0.2, "duplicate_lines": 0.3, "repeated_words": 0.3}
 #: How many times the middle half's width a text may lie above it.
@@ -88,7 +90,7 @@ def judged_documents(docs: DataFrame, carried: list[str] | None = None) -> DataF
     rates = counted.withColumns(
         {
             "symbols": F.col("n_symbols") / rows,
-            "duplicate_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
+            "duplicate_lines": F.col("n_dup_lines") / (F.col("n_lines") + ADDED_LINES),
             "repeated_words": F.col("n_repeat_words") / rows,
             "base_failed": (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")),
         }

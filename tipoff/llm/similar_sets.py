@@ -36,8 +36,8 @@ BAND_GROWTH = 1.5
 PAIRED_AT_ONCE = 8
 #: Documents of one block.
 BLOCK = 2048
-#: Words of text whose slots are held in a task before they are sent.
-HELD_SLOTS = 4_000_000
+#: Slots that are held in a task before they are sent.
+HELD_SLOTS = 1_500_000
 
 _SCAN = (
     "doc_id long, n_shingles long, key_a long, key_b long, sketch binary, "

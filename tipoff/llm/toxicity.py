@@ -18,37 +18,43 @@ from pyspark.sql import functions as F
 
 from tipoff.llm.labels import training_sample
 from tipoff.llm.logistic import fit_logistic, probability
-from tipoff.llm.words import LETTERS_DIGITS, chunks, run_hashes, segment
+from tipoff.llm.words import LETTERS_DIGITS, chunks, mix, run_hashes, segment
 from tipoff.session import checkpointed, ship_package
 
 #: Labelled documents to learn from, at most.
 TRAINING_ROWS = 20_000
-#: Weight of the prior, in words; letters of a word's beginning; cost of a word that tells nothing.
-PRIOR_WORDS = 20_000
-STEM = 4
+#: Dirichlet prior of each word's count in either kind of text; letters of the beginnings of words that share evidence; cost of a word that tells nothing.
+PRIOR = 0.5
+STEMS = (3, 4, 5)
 COST = 0.1
-#: Words that toxic texts have this often, with log-odds this many standard errors above 0, are scored; the best, at most.
-LEAST_COUNT = 5
-LEAST_Z = 1.5
+#: A word is scored when its log-odds are this high and this many standard errors above 0; of these, the surest, at most.
+LEAST_ODDS = 1.5
+LEAST_Z = 2.5
 MOST_WORDS = 500_000
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each word, hash of its first letters, and the number of words before each text."""
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, a row with the hashes of the word and of its beginnings; and the number of words before each text."""
     words = segment(texts, LETTERS_DIGITS, lower=True)
     letter = np.flatnonzero((words.data & 0xC0) != 0x80)  # where characters begin
-    nth = np.minimum(np.searchsorted(letter, words.start) + STEM, len(letter))
-    stop = np.minimum(np.append(letter, len(words.data))[nth], words.end)
-    return words.hash, ~run_hashes(words.data, words.start, stop, lower=True), words.first
+    ends = np.append(letter, len(words.data))
+    nth = np.searchsorted(letter, words.start)
+    hashes = [words.hash]
+    for k in STEMS:
+        stop = np.minimum(ends[np.minimum(nth + k, len(letter))], words.end)
+        hashes.append(run_hashes(words.data, words.start, stop, lower=True) + np.uint64(k))
+    return np.column_stack(hashes), words.first
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(token, label, n) of a task's texts."""
+    """(token, label, n): in how many of a task's texts each token stands. A word repeated in one text is no more evidence."""
     for batch in chunks(batches):
-        word, stem, first = tokens(batch.column(0))
-        label = np.repeat(batch.column(1).to_numpy(), np.diff(first))
+        hashes, first = tokens(batch.column(0))
+        row = np.repeat(np.arange(len(batch)), np.diff(first))
+        _, one = np.unique(mix(hashes + mix(row.astype(np.uint64))[:, None]), return_index=True)
+        hashes, label = hashes.ravel()[one], batch.column(1).to_numpy()[row[one // hashes.shape[1]]]
         for kind in (0, 1):
-            found, n = np.unique(np.concatenate([word[label == kind], stem[label == kind]]), return_counts=True)
+            found, n = np.unique(hashes[label == kind], return_counts=True)
             yield pa.RecordBatch.from_pydict({"token": found.view(np.int64), "label": np.full(len(found), kind, np.int32), "n": n.astype(np.int64)})
 
 
@@ -94,12 +100,10 @@ class Lexicon:
 
         Scores are logarithms of likelihood ratios, for which lambda is 1.
         """
-        word, stem, first = tokens(texts)
-        both = []
-        for x in (word, stem):
-            at = np.searchsorted(self.token, x)
-            both.append(np.where(self.token[at] == x, self.score[at], 0.0))
-        spans, values = passages(np.maximum(*both) - COST, first)
+        hashes, first = tokens(texts)
+        at = np.searchsorted(self.token, hashes)
+        scores = np.where(self.token[at] == hashes, self.score[at], 0.0).max(axis=1)
+        spans, values = passages(scores - COST, first)
         best = np.zeros(len(texts))
         np.maximum.at(best, spans[:, 0], values)
         return spans, values, np.where(best > 0, best - np.log(np.maximum(np.diff(first), 1)), -np.log(1e6))
@@ -123,11 +127,11 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
     of = lambda kind: F.sum(F.when(F.col("label") == kind, F.col("n")).otherwise(0))
     counts = checkpointed(sample.mapInArrow(_count, "token long, label int, n long").groupBy("token").agg(of(1).alias("toxic"), of(0).alias("other")), "words")
     n_toxic, n_other = (float(x or 0) for x in counts.agg(F.sum("toxic"), F.sum("other")).first())
-    prior = (F.col("toxic") + F.col("other")) * (PRIOR_WORDS / max(1.0, n_toxic + n_other))
-    toxic, other = F.col("toxic") + prior, F.col("other") + prior
-    odds = F.log(toxic / (n_toxic + PRIOR_WORDS)) - F.log(other / (n_other + PRIOR_WORDS))
-    scored = counts.where(F.col("toxic") >= LEAST_COUNT).select("token", "toxic", odds.alias("score"), (odds / F.sqrt(1 / toxic + 1 / other)).alias("z"))
-    best = scored.where(F.col("z") > LEAST_Z).orderBy(F.desc("z"), "token").limit(MOST_WORDS).select("token", "score").toPandas()
+    toxic, other = F.col("toxic") + PRIOR, F.col("other") + PRIOR
+    odds = F.log(toxic / (n_toxic + PRIOR)) - F.log(other / (n_other + PRIOR))
+    scored = counts.select("token", odds.alias("score"), (odds / F.sqrt(1 / toxic + 1 / other)).alias("z"))
+    telling = scored.where((F.col("score") > LEAST_ODDS) & (F.col("z") > LEAST_Z))
+    best = telling.orderBy(F.desc("z"), "token").limit(MOST_WORDS).select("token", "score").toPandas()
     if not (n_toxic and n_other):
         best = best[:0]
     lexicon = Lexicon(best["token"].to_numpy(np.int64).view(np.uint64), best["score"].to_numpy(float))
