@@ -12,11 +12,13 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """(text, label 0 or 1) of at most `rows` labelled documents, chosen by a hash of doc_id.
+    """(text, label 0 or 1, calibrates) of at most `rows` labelled documents, chosen by a hash of doc_id.
 
     The sample's ids are chosen from `labels` alone and are few, so texts are read once and not shuffled. Null
     labels are left out. A doc_id with several labels counts as 1 if any is.
     """
     known = labels.where(F.col(label).isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max(label).alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int").alias("label"))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        "text", F.col("label").cast("int").alias("label"), (F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)) == 0).alias("calibrates")
+    )

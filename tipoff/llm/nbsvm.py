@@ -68,7 +68,7 @@ def _sparse_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, slot = indicators(batch.column(0))
         first = np.searchsorted(row, np.arange(len(batch) + 1))
         blobs = [slot[a:b].astype(np.int32).tobytes() for a, b in zip(first[:-1], first[1:])]
-        yield pa.RecordBatch.from_pydict({"slots": pa.array(blobs, pa.binary()), "label": batch.column(1)})
+        yield pa.RecordBatch.from_pydict({"slots": pa.array(blobs, pa.binary()), "label": batch.column(1), "calibrates": batch.column(2)})
 
 
 def dual_coordinate_descent(rows: list[np.ndarray], scale: np.ndarray, label: np.ndarray, penalty: float, passes: int, seed: int = 5) -> np.ndarray:
@@ -105,12 +105,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows
     Without labels of both kinds, every text gets the share of label 1 (0.5 without any label).
     """
     ship_package(docs.sparkSession)
-    found = training_sample(docs, labels, label, rows).mapInArrow(_sparse_rows, "slots binary, label int").toPandas()
+    found = training_sample(docs, labels, label, rows).mapInArrow(_sparse_rows, "slots binary, label int, calibrates boolean").toPandas()
     slots = [np.frombuffer(x, np.int32) for x in found["slots"]]
     target = found["label"].to_numpy(float)
     if len(set(target)) < 2:
         return QualityModel(np.zeros(SLOTS), fit_logistic(np.zeros((len(target), 1)), target))
-    fitted = np.arange(len(slots)) % 4 > 0
+    fitted = ~found["calibrates"].to_numpy(bool)
     if len(set(target[fitted])) < 2:
         fitted[:] = True
     logs = []

@@ -25,7 +25,7 @@ from tipoff.session import checkpointed, ship_package
 TRAINING_ROWS = 20_000
 #: Dirichlet prior of each word's count in either kind of text; letters of the beginnings of words that share evidence; cost of a word that tells nothing.
 PRIOR = 0.5
-STEMS = (3, 4, 5)
+STEMS = (4, 6, 8)
 COST = 0.1
 #: A word is scored when its log-odds are this high and this many standard errors above 0; of these, the surest, at most.
 LEAST_ODDS = 1.5
@@ -87,16 +87,22 @@ def passages(scores: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndar
     return spans, np.array([x[1] - x[0] for x in out], float)
 
 
+def evidence(surprise: np.ndarray) -> np.ndarray:
+    """What the calibration reads: whether a text has a toxic passage, and how surprising its best one is."""
+    some = np.isfinite(surprise)
+    return np.column_stack([some, np.where(some, surprise, 0.0)])
+
+
 class Lexicon:
     """Scores of words and of beginnings of words, and the curve from a text's best segment to a probability."""
 
     def __init__(self, token: np.ndarray, score: np.ndarray) -> None:
         order = np.argsort(token)
         self.token, self.score = np.append(token[order], ~np.uint64(0)), np.append(score[order], 0.0)
-        self.beta = np.array([0.0, 0.0])
+        self.beta = np.zeros(3)
 
     def passages(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The texts' toxic passages, their scores, and how surprising each text's best one is (0 without any).
+        """The texts' toxic passages, their scores, and how surprising each text's best one is (-inf without any).
 
         Scores are logarithms of likelihood ratios, for which lambda is 1.
         """
@@ -106,7 +112,7 @@ class Lexicon:
         spans, values = passages(scores - COST, first)
         best = np.zeros(len(texts))
         np.maximum.at(best, spans[:, 0], values)
-        return spans, values, np.where(best > 0, best - np.log(np.maximum(np.diff(first), 1)), -np.log(1e6))
+        return spans, values, np.where(best > 0, best - np.log(np.maximum(np.diff(first), 1)), -np.inf)
 
 
 def _surprises(lexicon: Lexicon):
@@ -118,14 +124,14 @@ def _surprises(lexicon: Lexicon):
 
 
 def fit_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = TRAINING_ROWS) -> Lexicon:
-    """Learn word scores and their calibration from at most `rows` labelled documents.
+    """Learn word scores and their calibration from at most `rows` labelled documents, a fourth of them for the calibration.
 
     Without labels of both kinds, no word has a score, and every text gets the share of label 1 (0.5 without any label).
     """
     ship_package(docs.sparkSession)
     sample = training_sample(docs, labels, label, rows)
     of = lambda kind: F.sum(F.when(F.col("label") == kind, F.col("n")).otherwise(0))
-    counts = checkpointed(sample.mapInArrow(_count, "token long, label int, n long").groupBy("token").agg(of(1).alias("toxic"), of(0).alias("other")), "words")
+    counts = checkpointed(sample.where("not calibrates").mapInArrow(_count, "token long, label int, n long").groupBy("token").agg(of(1).alias("toxic"), of(0).alias("other")), "words")
     n_toxic, n_other = (float(x or 0) for x in counts.agg(F.sum("toxic"), F.sum("other")).first())
     toxic, other = F.col("toxic") + PRIOR, F.col("other") + PRIOR
     odds = F.log(toxic / (n_toxic + PRIOR)) - F.log(other / (n_other + PRIOR))
@@ -135,8 +141,8 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
     if not (n_toxic and n_other):
         best = best[:0]
     lexicon = Lexicon(best["token"].to_numpy(np.int64).view(np.uint64), best["score"].to_numpy(float))
-    texts = sample.mapInArrow(_surprises(lexicon), "surprise double, label int").toPandas()
-    lexicon.beta = fit_logistic(texts[["surprise"]].to_numpy(float), texts["label"].to_numpy(float), penalty=0.01)
+    texts = sample.where("calibrates").mapInArrow(_surprises(lexicon), "surprise double, label int").toPandas()
+    lexicon.beta = fit_logistic(evidence(texts["surprise"].to_numpy(float)), texts["label"].to_numpy(float), penalty=0.01)
     return lexicon
 
 
@@ -156,7 +162,7 @@ def score_texts(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
             items = pa.StructArray.from_arrays([pa.array(spans[:, 1]), pa.array(spans[:, 2]), pa.array(values)], fields=list(span))
             first = pa.array(np.searchsorted(spans[:, 0], np.arange(len(batch) + 1)), pa.int32())
             yield pa.RecordBatch.from_pydict(
-                {"doc_id": batch.column(0), "score": probability(surprise[:, None], shared.value.beta), "passages": pa.ListArray.from_arrays(first, items)}
+                {"doc_id": batch.column(0), "score": probability(evidence(surprise), shared.value.beta), "passages": pa.ListArray.from_arrays(first, items)}
             )
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double, passages array<struct<begin: long, end: long, score: double>>")
