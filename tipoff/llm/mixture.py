@@ -152,7 +152,8 @@ def mixture(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int =
     shards = -(-int(counts.sum()) // SHARD_SLOTS)
     fill = _slots([i for i, _, _ in plan], np.array([b for _, b, _ in plan], np.int64), counts, shards, seed)
     slots = spark.range(shards).mapInArrow(fill, "shard long, source_no int, block long, turn int")
-    taken = slots.join(pieces, ["source_no", "block"]).select("shard", "turn", "row_id", "doc_id", "begin", "words")
+    # The planner takes the pieces for as few as the documents they come from, and might broadcast them.
+    taken = slots.join(pieces.hint("merge"), ["source_no", "block"]).select("shard", "turn", "row_id", "doc_id", "begin", "words")
     return rows.select("row_id", "doc_id", "source", "size", "source_size", "target"), taken
 
 
