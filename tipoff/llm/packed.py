@@ -19,8 +19,8 @@ from pyspark.sql import SparkSession
 BUCKETS_PER_PARTITION = 16
 
 
-def bucket_count(spark: SparkSession) -> int:
-    return BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(spark: SparkSession, per_partition: int = BUCKETS_PER_PARTITION) -> int:
+    return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def pack(values: np.ndarray) -> bytes:

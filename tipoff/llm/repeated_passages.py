@@ -30,6 +30,8 @@ from tipoff.session import ship_package
 #: A perfect difference set: every shift modulo the period is the difference of two of its members.
 PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
+#: Buckets for each shuffle partition. Every bucket of hashes has rows for most buckets of documents, so there are few.
+BUCKETS_PER_PARTITION = 2
 #: Anchors or windows held in a task before they are sent.
 HELD = 2_000_000
 
@@ -197,7 +199,7 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError(f"window must be {PERIOD} words or more")
     spark = docs.sparkSession
     ship_package(spark)
-    buckets = bucket_count(spark)
+    buckets = bucket_count(spark, BUCKETS_PER_PARTITION)
     named = docs.select("doc_id", "text").where("doc_id is not null")
     shared = _hits(named.mapInArrow(_anchors(window, buckets), _PACKED), buckets, False)
     around = named.join(shared, "doc_id").select("doc_id", "text", "places").mapInArrow(_windows_around(window, buckets), _PACKED)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,11 @@ SYMBOLS = 1 << 16
 #: Rounds of pair replacement, and how often a pair must occur to get a symbol.
 ROUNDS = 4
 LEAST_COUNT = 16
-#: Distinct pieces of text whose ids a worker remembers.
-REMEMBERED = 1_500_000
+#: Places for the pieces of text whose ids a worker remembers (a power of 2), and when it starts anew.
+PLACES = 1 << 22
+MOST_REMEMBERED_IDS = 30_000_000
+#: Slots in which pairs are counted (a power of 2).
+PAIR_BITS = 18
 
 BLOCK_SCHEMA = (
     "part int, block int, doc_ids binary, doc_nulls binary, doc_lengths binary, "
@@ -70,70 +74,77 @@ def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes whole texts; the tokenizer sees each distinct piece of text once while it is remembered."""
+    """Encodes whole texts; the tokenizer sees each distinct piece of text once while it is remembered.
+
+    A piece's hash names its place in the memory; a new piece takes the place of an older one.
+    """
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.forget()
-
-    def forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)
-        self.begin = np.zeros(0, np.int64)
-        self.length = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint16)
-
-    def learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.forget()
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        begin = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint16, int(lengths.sum()))])
-        at = np.searchsorted(self.known, hashes)
-        self.known = np.insert(self.known, at, hashes)
-        self.begin = np.insert(self.begin, at, begin)
-        self.length = np.insert(self.length, at, lengths)
+        self.hashes = np.zeros(PLACES, np.uint64)
+        self.begin = np.zeros(PLACES, np.int32)
+        self.length = np.zeros(PLACES, np.int32)
+        self.ids, self.used = np.zeros(1 << 20, np.uint16), 0
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where the pieces' ids begin in the memory, and their numbers."""
+        lengths = []
+        first = self.used
+        for k in range(0, len(pieces), 20_000):
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces[k : k + 20_000], add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int32, len(found)))
+            ids = np.fromiter(chain.from_iterable(found), np.uint16, int(lengths[-1].sum()))
+            if self.used + len(ids) > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint16)])
+            self.ids[self.used : self.used + len(ids)] = ids
+            self.used += len(ids)
+        lengths = np.concatenate(lengths)
+        return (first + np.cumsum(lengths) - lengths).astype(np.int32), lengths
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each text's followed by the end id 0, and the number of ids of each text with it."""
         data, offsets = text_bytes(texts)
         start = _piece_starts(data, offsets)
         end = np.append(start[1:], len(data))
-        hashes, order = np.unique(run_hashes(data, start, end), return_inverse=True)
-        some = np.zeros(len(hashes), np.int64)
-        some[order] = np.arange(len(start))
-        at = np.searchsorted(self.known, hashes)
-        new = np.append(self.known, np.uint64(0))[at] != hashes
-        if len(self.known) > REMEMBERED:
-            new[:] = True
-        if new.any():
-            raw = data.tobytes()
-            self.learn(hashes[new], [raw[a:b].decode() for a, b in zip(start[some[new]].tolist(), end[some[new]].tolist())])
-            at = np.searchsorted(self.known, hashes)
-        lengths = self.length[at][order]
-        ends = np.cumsum(lengths)
-        text = np.searchsorted(offsets, start, "right") - 1
-        counts = np.bincount(text, lengths, len(texts)).astype(np.int64) + 1
-        out = np.zeros(int(counts.sum()), np.uint16)
-        total = int(ends[-1]) if len(ends) else 0
-        source = np.arange(total) + np.repeat(self.begin[at][order] - (ends - lengths), lengths)
-        out[np.arange(total) + np.repeat(text, lengths)] = self.ids[source]
-        return out, counts
+        if self.used > MOST_REMEMBERED_IDS:
+            self.hashes[:], self.used = 0, 0
+        hashes = run_hashes(data, start, end)
+        place = (hashes & np.uint64(PLACES - 1)).astype(np.int64)
+        begin, length = self.begin[place], self.length[place]
+        new = np.flatnonzero(self.hashes[place] != hashes)
+        if len(new):
+            _, some, each = np.unique(hashes[new], return_index=True, return_inverse=True)
+            raw, at = data.tobytes(), new[some]
+            first, count = self._encode_pieces([raw[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist())])
+            begin[new], length[new] = first[each], count[each]
+            # Of pieces with one place, all three columns must keep the same.
+            _, last = np.unique(place[at], return_index=True)
+            at, first, count = at[last], first[last], count[last]
+            self.hashes[place[at]], self.begin[place[at]], self.length[place[at]] = hashes[at], first, count
+        ends = np.cumsum(length, dtype=np.int32)
+        counts = np.diff(np.append(0, ends)[np.searchsorted(start, offsets)]).astype(np.int64) + 1
+        steps = np.ones(int(ends[-1]) if len(ends) else 0, np.int32)  # the ids' places in the memory, as steps from one to the next
+        filled = length > 0
+        jumps, run = begin[filled], length[filled]
+        if len(jumps):
+            steps[ends[filled] - run] = np.append(jumps[0], jumps[1:] - jumps[:-1] - run[:-1] + 1)
+        ids = self.ids[np.cumsum(steps, dtype=np.int32)]
+        return np.insert(ids, np.cumsum(counts - 1), 0), counts
 
 
 def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: (symbols, rules, expansion lengths). Rule k replaces its two symbols by vocabulary + k."""
     symbols, rules = ids.astype(np.uint16), [np.zeros((0, 2), np.uint16)]
-    free, mask = SYMBOLS - vocabulary, (1 << 20) - 1
+    free, size = SYMBOLS - vocabulary, 1 << PAIR_BITS
     for rounds_left in range(ROUNDS, 0, -1):
         if len(symbols) < 2 or free <= 0:
             break
         pairs = symbols[:-1].astype(np.uint32) << np.uint32(16) | symbols[1:]
-        slot = ((pairs * np.uint32(2654435761)) >> np.uint32(12)).astype(np.int64)
-        counts = np.bincount(slot, minlength=mask + 1)
-        named = np.zeros(mask + 1, np.uint32)  # of the pairs that share a slot, one can get a symbol
+        slot = ((pairs * np.uint32(2654435761)) >> np.uint32(32 - PAIR_BITS)).astype(np.int64)
+        counts = np.bincount(slot, minlength=size)
+        named = np.zeros(size, np.uint32)  # of the pairs that share a slot, one can get a symbol
         named[slot] = pairs
         frequent = np.flatnonzero(counts >= LEAST_COUNT)
         most = -(-free // rounds_left)
@@ -141,7 +152,7 @@ def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray,
             frequent = frequent[np.argsort(-counts[frequent], kind="stable")[:most]]
         if not len(frequent):
             break
-        symbol = np.zeros(mask + 1, np.uint16)
+        symbol = np.zeros(size, np.uint16)
         symbol[frequent] = SYMBOLS - free + np.arange(len(frequent))
         rules.append(np.stack([named[frequent] >> np.uint32(16), named[frequent] & np.uint32(0xFFFF)], 1).astype(np.uint16))
         free -= len(frequent)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are segmented at once; one longer text is still handled whole.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 #: The pattern of a word between white space, for SQL functions.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -49,7 +49,7 @@ _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES)
 _CODES_LOWER = _CODES[_LOWER]
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, for positions below `size`."""
     both = []
