@@ -32,9 +32,9 @@ def test_approx_quartiles_within_rank_error(spark, sf001):
         for p, q in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
             positions = [i for i, v in enumerate(values) if math.isclose(v, q, abs_tol=1e-12)]
             assert positions, (row, p)
-            # A value sits on a whole position, so a target between two positions is at least
-            # half a position away from any value; the rank error comes on top of that.
-            assert min(abs(i - p * (n - 1)) for i in positions) <= 0.01 * n + 0.5, (row, p)
+            # Where no whole position lies within the rank error, the nearest one is right.
+            nearest = min(abs(i - p * (n - 1)) for i in range(n))
+            assert min(abs(i - p * (n - 1)) for i in positions) <= max(0.01 * n, nearest) + 1e-9, (row, p)
 
 
 def test_approx_team_counts_within_two_percent(spark, sf001):

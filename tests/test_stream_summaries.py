@@ -3,10 +3,17 @@ one pass over all rows, whatever the batch split."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tipoff.streaming.games_stream import merge_summaries, summarize_games
+
 
-from tipoff.streaming.games_stream import COUNT_COLUMNS, summarize_batch
+SCHEMA = "Season int, TeamID bigint, DayNum int, OppID bigint, TeamLoc string, Win int, batch int"
 
 
 def _made_up_rows(seed: int) -> pd.DataFrame:
@@ -39,26 +46,15 @@ def _brute(rows: pd.DataFrame, n: int) -> dict:
     return out
 
 
-def _merged(rows: pd.DataFrame, n: int, batches: int) -> dict:
-    edges = np.linspace(0, len(rows), batches + 1).astype(int)
-    chunks = [rows.iloc[a:b] for a, b in zip(edges[:-1], edges[1:])]
-    parts = [summarize_batch(c, n) for c in chunks if len(c)]
-    merged = {}
-    for (season, team), g in pd.concat(parts).groupby(["Season", "TeamID"]):
-        counts = [int(g[c].sum()) for c in COUNT_COLUMNS]
-        games = [
-            (d, o, w)
-            for ds, os_, ws in zip(g["recent_days"], g["recent_opps"], g["recent_wins"])
-            for d, o, w in zip(ds, os_, ws)
-        ]
-        latest = sorted(games, reverse=True)[:n]
-        merged[(season, team)] = (counts, sorted(latest))
-    return merged
-
-
-def test_batch_summaries_merge_to_one_pass():
-    for seed in range(3):
+def test_batch_summaries_merge_to_one_pass(spark):
+    for seed in range(2):
         rows = _made_up_rows(seed)
         want = _brute(rows, 10)
-        for batches in (1, 7, 50):
-            assert _merged(rows, 10, batches) == want, (seed, batches)
+        for batches in (1, 5):
+            table = spark.createDataFrame(rows.astype(object).where(rows.notna(), None).assign(batch=np.arange(len(rows)) * batches // len(rows)), SCHEMA)
+            parts = [summarize_games(table.where(F.col("batch") == k)) for k in range(batches)]
+            got = {}
+            for r in merge_summaries(reduce(DataFrame.unionByName, parts)).collect():
+                counts = [r.games, r.wins, r.H_games, r.H_wins, r.A_games, r.A_wins, r.N_games, r.N_wins]
+                got[(r.Season, r.TeamID)] = (counts, sorted(map(tuple, r.recent)))
+            assert got == want, (seed, batches)

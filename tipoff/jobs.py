@@ -29,6 +29,7 @@ from tipoff.schemas import (
     SEASON_MEAN_COLUMNS,
     SEED_FEATURE,
     SHOOTING_PCT,
+    TOURNEY_CUTOFF_DAY,
     WIN_RATE_COLUMNS,
 )
 from tipoff.session import checkpointed, new_run_folder
@@ -193,7 +194,7 @@ def join_opponent_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team row with its opponent's 41 season means."""
     i = _inputs(spark, data_dir)
     rows = _rows(i)
-    joined = avg_ops.join_opponent_averages(rows.select(*GAME_SIDE), avg_ops.season_averages(rows))
+    joined = avg_ops.join_opponent_averages(_rows(i, GAME_SIDE), avg_ops.season_averages(rows))
     return joined.select(*GAME_SIDE, *[c + avg_ops.OPP_AVG_SUFFIX for c in SEASON_MEAN_COLUMNS])
 
 
@@ -319,9 +320,12 @@ def season_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Feature table and rounding
 
 
-def season_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 63-column feature table of all seasons: one row per seeded team and season."""
-    return _features(_inputs(spark, data_dir))
+def season_features(spark: SparkSession, data_dir: str, seasons: list[int] | None = None, fmt: str = "parquet") -> DataFrame:
+    """The 63-column feature table of the chosen seasons (all when None): one row per seeded team and season.
+
+    `fmt` is the inputs' format, parquet or csv.
+    """
+    return build_season_features(read_inputs(spark, data_dir, fmt=fmt), seasons)
 
 
 def compile_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,10 +403,12 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.standardize(filled, FEATURES)
 
 
-def export_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table written as headed CSV below a new run folder, read back by name."""
-    features = _features(_inputs(spark, data_dir))
-    path = new_run_folder(spark, "export_features") + "/features"
+def export_features(
+    spark: SparkSession, data_dir: str, path: str | None = None, seasons: list[int] | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """The feature table written as headed CSV to `path` (by default below a new run folder), read back by name."""
+    features = season_features(spark, data_dir, seasons, fmt)
+    path = path or new_run_folder(spark, "export_features") + "/features"
     write_table(features, path, "csv")
     return read_table_back(spark, path, features.schema, "csv")
 
@@ -550,10 +556,9 @@ def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_team_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, approximate distinct teams playing and ranked."""
     i = _inputs(spark, data_dir)
-    reg = game_ops.filter_regular_season(i.games)
-    ids = reg.select("Season", F.col("WTeamID").alias("TeamID")).unionByName(
-        reg.select("Season", F.col("LTeamID").alias("TeamID"))
-    )
+    # Seasons with only later games keep their row, with no team.
+    in_season = F.when(F.col("DayNum") < TOURNEY_CUTOFF_DAY, F.array("WTeamID", "LTeamID")).otherwise(F.array(F.lit(None).cast("bigint")))
+    ids = i.games.select("Season", F.explode(in_season).alias("TeamID"))
     rsd = summaries.APPROX_DISTINCT_RSD
     played = ids.groupBy("Season").agg(F.approx_count_distinct("TeamID", rsd).alias("game_teams"))
     ranked = i.rankings.groupBy("Season").agg(F.approx_count_distinct("TeamID", rsd).alias("ranked_teams"))
@@ -700,8 +705,6 @@ FEATURE_SUMMARY_SQL = f"WITH f AS {_FEATURES}\n" + " UNION ALL ".join(
     for c in _NUMERIC
 )
 
-SEASON_FEATURES_JOB_SQL = SEASON_FEATURES_SQL
-
 PREVIEW_SQL = f"""
 SELECT Season, TeamID, TeamName, ncaatourneyseed, PointsScoredDiff, TourneyWins FROM {_FEATURES}
 ORDER BY Season, TeamID LIMIT 5
@@ -826,7 +829,7 @@ def _pair_sql(cols: list[str], n: int = 20) -> str:
         for i, c in enumerate(cols)
     )
     bins = ", ".join(
-        f"CAST(least(floor(round({n}.0::DOUBLE * (f.{c}::DOUBLE - r{i}.lo) / (r{i}.hi - r{i}.lo), 9)), {n - 1}) AS INTEGER) AS b{i}"
+        f"CASE WHEN f.{c} IS NOT NULL THEN CAST(least(floor(round({n}.0::DOUBLE * (f.{c}::DOUBLE - r{i}.lo) / (r{i}.hi - r{i}.lo), 9)), {n - 1}) AS INTEGER) END AS b{i}"
         for i, c in enumerate(cols)
     )
     joins = " ".join(f"LEFT JOIN r{i} ON f.Season = r{i}.Season" for i in range(len(cols)))

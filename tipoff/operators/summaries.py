@@ -50,7 +50,8 @@ def bin_index(x: Column, lo: Column, hi: Column, n_bins: int) -> Column:
     """The equal-width bin of x (null for a null x)."""
     position = F.lit(float(n_bins)) * (x.cast("double") - lo) / (hi - lo)
     raw = F.floor(F.round(position, BIN_POSITION_DECIMALS))
-    return F.least(raw, F.lit(n_bins - 1)).cast("int")
+    # least() would skip a null and put a missing value in the last bin.
+    return F.when(raw.isNotNull(), F.least(raw, F.lit(n_bins - 1))).cast("int")
 
 
 def bin_edges(bin_col: Column, lo: Column, hi: Column, n_bins: int) -> tuple[Column, Column]:
@@ -63,7 +64,8 @@ def bin_edges(bin_col: Column, lo: Column, hi: Column, n_bins: int) -> tuple[Col
 def histogram(df: DataFrame, value: str, group_cols: list[str], n_bins: int = 20) -> DataFrame:
     """(groups..., bin, lo, hi, count): every bin of every group with a value, empty ones as 0.
 
-    The per-group ranges are one row per group; the bin grid is generated from them, not by
+    Groups are few (a season, or a season and column): their ranges, one row each, are broadcast, so no raw row is
+    shuffled. The bin grid is generated from them, not by
     joining with a bin table. With no group columns the whole table is one group.
     """
     if not group_cols:
@@ -73,7 +75,7 @@ def histogram(df: DataFrame, value: str, group_cols: list[str], n_bins: int = 20
     counts = (
         df.where(x.isNotNull())
         .select(*group_cols, x.alias("_x"))
-        .join(ranges, on=group_cols, how="inner")
+        .join(F.broadcast(ranges), on=group_cols, how="inner")
         .select(*group_cols, bin_index(F.col("_x"), F.col("lo"), F.col("hi"), n_bins).alias("bin"))
         .groupBy(*group_cols, "bin")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -92,30 +94,23 @@ def histogram(df: DataFrame, value: str, group_cols: list[str], n_bins: int = 20
     )
 
 
-def histograms(df: DataFrame, values: list[str], group_cols: list[str], n_bins: int = 20) -> DataFrame:
-    """histogram of several columns at once: (groups..., column_name, bin, lo, hi, count).
-
-    The columns are stacked into (column_name, value) rows first, so all histograms share one
-    range aggregate and one count aggregate.
-    """
-    long = df.unpivot(group_cols, [_c(v).cast("double").alias(v) for v in values], "column_name", "_v")
-    return histogram(long, "_v", [*group_cols, "column_name"], n_bins)
-
-
 def joint_histogram(
     df: DataFrame, x: str, y: str, group_cols: list[str], n_bins: int = 20
 ) -> DataFrame:
     """(groups..., x_bin, y_bin, count): non-empty 2-D bins; rows with a null x or y skipped.
 
-    Each axis is cut by its own range within the group.
+    Each axis is cut by its own range within the group. Groups are few, so their ranges are broadcast.
     """
-    xr = bin_ranges(df, x, group_cols, "x_")
-    yr = bin_ranges(df, y, group_cols, "y_")
+    xs, ys = _c(x).cast("double"), _c(y).cast("double")
+    ranges = df.groupBy(*group_cols).agg(F.min(xs).alias("x_lo"), F.max(xs).alias("x_hi"), F.min(ys).alias("y_lo"), F.max(ys).alias("y_hi"))
+    widened = {}
+    for axis in "xy":
+        lo, hi = F.col(f"{axis}_lo"), F.col(f"{axis}_hi")
+        widened |= {f"{axis}_lo": F.when(lo == hi, lo - 0.5).otherwise(lo), f"{axis}_hi": F.when(lo == hi, hi + 0.5).otherwise(hi)}
     binned = (
         df.where(_c(x).isNotNull() & _c(y).isNotNull())
-        .select(*group_cols, _c(x).cast("double").alias("_x"), _c(y).cast("double").alias("_y"))
-        .join(xr, on=group_cols, how="inner")
-        .join(yr, on=group_cols, how="inner")
+        .select(*group_cols, xs.alias("_x"), ys.alias("_y"))
+        .join(F.broadcast(ranges.withColumns(widened)), on=group_cols, how="inner")
     )
     return (
         binned.select(
@@ -138,7 +133,7 @@ def pair_histograms(df: DataFrame, cols: list[str], group_cols: list[str], n_bin
     base = df.select(*group_cols, *[_c(c).cast("double").alias(f"_v{i}") for i, c in enumerate(cols)])
     binned = base
     for i in range(len(cols)):
-        binned = binned.join(bin_ranges(base, f"_v{i}", group_cols, f"r{i}_"), on=group_cols, how="left")
+        binned = binned.join(F.broadcast(bin_ranges(base, f"_v{i}", group_cols, f"r{i}_")), on=group_cols, how="left")
     bins = [bin_index(F.col(f"_v{i}"), F.col(f"r{i}_lo"), F.col(f"r{i}_hi"), n_bins) for i in range(len(cols))]
     cells = []
     for i, a in enumerate(cols):
@@ -177,9 +172,9 @@ def box_stats(df: DataFrame, value: str, group_cols: list[str]) -> DataFrame:
     quart = quart.select(
         *group_cols,
         "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+        (-F.col("_low") + 0.0).alias("q1"),
+        F.col("_q")[0].alias("median"),
+        F.col("_q")[1].alias("q3"),
     )
     iqr = F.col("q3") - F.col("q1")
     low_fence = F.col("q1") - F.lit(WHISKER_IQR) * iqr
@@ -219,14 +214,17 @@ def approx_quartiles_of_columns(
     holds.
     """
     long = _stack(df, value_cols, group_cols).where(F.col("value").isNotNull())
-    q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    return long.groupBy(*group_cols, "column_name").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+    q = F.percentile_approx("value", [0.5, 0.75], accuracy)
+    # The sketch rounds positions down. For the lower quartile that can be most of a position too far, so it is
+    # taken from above: as the upper quartile of the negated values.
+    low = F.percentile_approx(-F.col("value"), 0.75, accuracy)
+    return long.groupBy(*group_cols, "column_name").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"), low.alias("_low")).select(
         *group_cols,
         "column_name",
         F.col("n").cast("bigint").alias("n"),
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+        (-F.col("_low") + 0.0).alias("q1"),
+        F.col("_q")[0].alias("median"),
+        F.col("_q")[1].alias("q3"),
     )
 
 
@@ -280,11 +278,8 @@ def null_profile_of_table(df: DataFrame, table_name: str) -> DataFrame:
 
 def duplicate_rows_of_table(df: DataFrame, table_name: str) -> DataFrame:
     """(table_name, row_count, distinct_rows, repeated) of one table; nulls compare equal."""
-    total = df.agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(table_name))
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows")).withColumn("table_name", F.lit(table_name))
-    return total.join(distinct, on="table_name", how="inner").select(
-        "table_name",
-        F.col("row_count").cast("bigint").alias("row_count"),
-        F.col("distinct_rows").cast("bigint").alias("distinct_rows"),
-        (F.col("row_count") - F.col("distinct_rows")).cast("bigint").alias("repeated"),
+    copies = df.groupBy(*map(_c, df.columns)).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint")
+    return copies.agg(rows.alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")).select(
+        F.lit(table_name).alias("table_name"), "row_count", "distinct_rows", (F.col("row_count") - F.col("distinct_rows")).alias("repeated")
     )

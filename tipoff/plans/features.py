@@ -70,8 +70,8 @@ from tipoff.sources.inputs import Inputs
 
 
 def restrict_seasons(inputs: Inputs, seasons: list[int] | None) -> Inputs:
-    """The inputs limited to the chosen seasons (all when None); teams stay whole."""
-    if not seasons:
+    """The inputs limited to the chosen seasons (all when None, none for an empty list); teams stay whole."""
+    if seasons is None:
         return inputs
 
     def keep(df: DataFrame) -> DataFrame:

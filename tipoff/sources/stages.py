@@ -27,9 +27,10 @@ def _writer(df: DataFrame, fmt: str):
     )
 
 
-def _reader(spark: SparkSession, fmt: str):
+def _reader(spark: SparkSession, fmt: str, schema: StructType):
+    """Parquet binds `schema` by name, so a table without rows has its columns. CSV keeps the header's order."""
     r = spark.read.format(fmt)
-    return r.option("header", True) if fmt == "csv" else r
+    return r.option("header", True) if fmt == "csv" else r.schema(schema)
 
 
 def save_stage(df: DataFrame, folder: str, fmt: str = "parquet") -> None:
@@ -50,7 +51,7 @@ def load_stage(
 
     Season comes back from the folder names; it is re-selected into the declared position.
     """
-    df = _reader(spark, fmt).load(folder)
+    df = _reader(spark, fmt, schema).load(folder)
     if season is not None:
         df = df.where(F.col("Season") == F.lit(season))
     return conform(df, schema, folder)
@@ -63,7 +64,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def read_table_back(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """A table written by `write_table`, bound by name to `schema`."""
-    return conform(_reader(spark, fmt).load(path), schema, path)
+    return conform(_reader(spark, fmt, schema).load(path), schema, path)
 
 
 def square_matrix(corr: DataFrame, features: list[str]) -> DataFrame:

@@ -7,26 +7,14 @@ records it) and stops, so the job can be scheduled repeatedly or resumed after a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StructField,
-    StructType,
-)
 
 from tipoff.operators.averages import season_mean_aggs
 from tipoff.operators.games import regular_season_team_rows
-from tipoff.operators.win_rates import LAST_N
+from tipoff.operators.win_rates import LAST_N, VENUES, last_n_games
 from tipoff.schemas import GAMES, TEAM_SEASON, TOURNEY_CUTOFF_DAY
-from tipoff.streaming.updates import latest_rows, run_until_caught_up, source_pattern
+from tipoff.streaming.updates import BATCH_COLUMN, latest_rows, read_log, run_until_caught_up, source_pattern
 
 AVERAGE_COLUMNS = ["TeamScore", "OppScore", "TeamOE", "TeamDE", "Pace"]
 
@@ -36,12 +24,12 @@ def game_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     reader = spark.readStream.schema(GAMES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_pattern(source))
+    return reader.parquet(source_pattern(spark, source))
 
 
 def season_average_updates(games: DataFrame, cutoff_day: int = TOURNEY_CUTOFF_DAY) -> DataFrame:
     """Running per-team games count and scoring and efficiency means (a stateful aggregate)."""
-    rows = regular_season_team_rows(games, cutoff_day)
+    rows = regular_season_team_rows(games, cutoff_day, [*TEAM_SEASON, *AVERAGE_COLUMNS])
     return rows.groupBy(*TEAM_SEASON).agg(
         F.count(F.lit(1)).alias("games"), *season_mean_aggs(AVERAGE_COLUMNS)
     )
@@ -59,157 +47,47 @@ def streaming_season_averages(
     `folder` holds the stream's checkpoint and its update log; re-running with the same folder
     resumes where the previous run stopped.
     """
-    run_until_caught_up(
-        season_average_updates(game_stream(spark, source, max_files_per_trigger), cutoff_day),
-        f"{folder}/updates",
-        f"{folder}/checkpoint",
-    )
-    return latest_rows(spark, f"{folder}/updates", TEAM_SEASON, ["games", *AVERAGE_COLUMNS])
-
-
-WIN_RATE_OUTPUT = StructType(
-    [
-        StructField("Season", IntegerType()),
-        StructField("TeamID", LongType()),
-        StructField("games", LongType()),
-        StructField("allgameswinperc", DoubleType()),
-        StructField("homewinperc", DoubleType()),
-        StructField("awaywinperc", DoubleType()),
-        StructField("neutwinperc", DoubleType()),
-        StructField("last10gameswinperc", DoubleType()),
-    ]
-)
-
-COUNT_COLUMNS = [
-    "games",
-    "wins",
-    "home_games",
-    "home_wins",
-    "away_games",
-    "away_wins",
-    "neutral_games",
-    "neutral_wins",
-]
-RECENT_COLUMNS = [
-    StructField("recent_days", ArrayType(IntegerType())),
-    StructField("recent_opps", ArrayType(LongType())),
-    StructField("recent_wins", ArrayType(IntegerType())),
-]
-
-# Per team and season: games and wins overall and per venue, and the latest games (day,
-# opponent, result) kept in recency order, at most n of them.
-WIN_RATE_STATE = StructType([StructField(c, LongType()) for c in COUNT_COLUMNS] + RECENT_COLUMNS)
-
-# The same summary for the rows of one Arrow batch, keyed by team and season.
-WIN_RATE_PARTIAL = StructType(
-    [StructField("Season", IntegerType()), StructField("TeamID", LongType())] + list(WIN_RATE_STATE.fields)
-)
-
-_RECENT_ORDER = ["DayNum", "OppID", "Win"]
-
-
-def _share(wins: int, games: int) -> float:
-    return float(wins) / float(games) if games else 0.0
-
-
-def summarize_batch(rows: pd.DataFrame, n: int) -> pd.DataFrame:
-    """One WIN_RATE_PARTIAL row per (Season, TeamID) of `rows`: counts and its latest n games."""
-    win = rows["Win"].astype("int64")
-    loc = rows["TeamLoc"]
-    flags = pd.DataFrame({"Season": rows["Season"], "TeamID": rows["TeamID"], "games": 1, "wins": win})
-    for prefix, code in (("home", "H"), ("away", "A"), ("neutral", "N")):
-        at = (loc == code).fillna(False).astype("int64")
-        flags[f"{prefix}_games"] = at
-        flags[f"{prefix}_wins"] = at * win
-    counts = flags.groupby(TEAM_SEASON, sort=False).sum().reset_index()
-    latest = (
-        rows[[*TEAM_SEASON, *_RECENT_ORDER]]
-        .sort_values([*TEAM_SEASON, *_RECENT_ORDER], ascending=[True, True, False, False, False], kind="mergesort")
-        .groupby(TEAM_SEASON, sort=False)
-        .head(n)
-    )
-    lists = (
-        latest.groupby(TEAM_SEASON, sort=False)
-        .agg(recent_days=("DayNum", list), recent_opps=("OppID", list), recent_wins=("Win", list))
-        .reset_index()
-    )
-    return counts.merge(lists, on=TEAM_SEASON, how="inner")[[f.name for f in WIN_RATE_PARTIAL.fields]]
-
-
-def _batch_summaries(n: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            if len(rows):
-                yield summarize_batch(rows, n)
-
-    return summarize
-
-
-def _latest_n(parts: list[pd.DataFrame], n: int) -> pd.DataFrame:
-    return (
-        pd.concat(parts, ignore_index=True)
-        .sort_values(_RECENT_ORDER, ascending=False, kind="mergesort")
-        .head(n)
-    )
-
-
-def _win_rate_updater(n: int):
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            s = state.get
-            counts = [int(x) for x in s[: len(COUNT_COLUMNS)]]
-            recent = pd.DataFrame({"DayNum": list(s[-3]), "OppID": list(s[-2]), "Win": list(s[-1])})
-        else:
-            counts = [0] * len(COUNT_COLUMNS)
-            recent = pd.DataFrame({"DayNum": [], "OppID": [], "Win": []})
-        # Each incoming row is already one batch's summary of this group (counts and at most n
-        # games), so the memory held is one chunk of summaries plus n recent games.
-        for chunk in chunks:
-            for i, c in enumerate(COUNT_COLUMNS):
-                counts[i] += int(chunk[c].sum())
-            arrived = pd.DataFrame(
-                {
-                    "DayNum": [int(x) for xs in chunk["recent_days"] for x in xs],
-                    "OppID": [int(x) for xs in chunk["recent_opps"] for x in xs],
-                    "Win": [int(x) for xs in chunk["recent_wins"] for x in xs],
-                }
-            )
-            recent = _latest_n([recent, arrived], n)
-        days = [int(x) for x in recent["DayNum"]]
-        opps = [int(x) for x in recent["OppID"]]
-        wins = [int(x) for x in recent["Win"]]
-        state.update((*counts, days, opps, wins))
-        yield pd.DataFrame(
-            {
-                "Season": [int(key[0])],
-                "TeamID": [int(key[1])],
-                "games": [counts[0]],
-                "allgameswinperc": [_share(counts[1], counts[0])],
-                "homewinperc": [_share(counts[3], counts[2])],
-                "awaywinperc": [_share(counts[5], counts[4])],
-                "neutwinperc": [_share(counts[7], counts[6])],
-                "last10gameswinperc": [_share(sum(wins), len(wins))],
-            }
-        )
-
-    return update
-
-
-def win_rate_updates(games: DataFrame, n: int = LAST_N, cutoff_day: int = TOURNEY_CUTOFF_DAY) -> DataFrame:
-    """Running win rates per team and season; a late game enters the last n when its day is later.
-
-    Before the shuffle, each Arrow batch of each input partition is reduced to one summary row
-    per team and season (counts and its latest n games), so a team with a large share of the
-    rows sends a handful of summaries, not its rows, to the task that keeps its state.
-    """
-    rows = regular_season_team_rows(games, cutoff_day, [*TEAM_SEASON, "DayNum", "OppID", "TeamLoc", "Win"])
-    partial = rows.mapInPandas(_batch_summaries(n), WIN_RATE_PARTIAL)
-    return partial.groupBy(*TEAM_SEASON).applyInPandasWithState(
-        _win_rate_updater(n),
-        outputStructType=WIN_RATE_OUTPUT,
-        stateStructType=WIN_RATE_STATE,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    updates = season_average_updates(game_stream(spark, source, max_files_per_trigger), cutoff_day)
+    run_until_caught_up(updates, f"{folder}/updates", f"{folder}/checkpoint")
+    return latest_rows(spark, f"{folder}/updates", updates.schema, TEAM_SEASON, ["games", *AVERAGE_COLUMNS])
+
+
+# What a batch, and any number of them together, tells of a team: games and wins overall and by venue, and its
+# latest games, latest first.
+WIN_RATE_SUMMARY = "Season int, TeamID bigint, " + ", ".join(
+    f"{at}games bigint, {at}wins bigint" for at in ("", *(f"{v}_" for v in VENUES.values()))
+) + ", recent array<struct<DayNum: int, OppID: bigint, Win: int>>"
+
+
+def summarize_games(rows: DataFrame, n: int = LAST_N) -> DataFrame:
+    """One WIN_RATE_SUMMARY row per team and season. At most n games of a team are collected."""
+    win = F.col("Win").cast("bigint")
+    counts = [F.count(F.lit(1)).alias("games"), F.sum(win).alias("wins")]
+    for venue in VENUES.values():
+        here = F.col("TeamLoc") == venue
+        counts += [F.count_if(here).alias(f"{venue}_games"), F.coalesce(F.sum(F.when(here, win)), F.lit(0)).alias(f"{venue}_wins")]
+    game = F.struct("DayNum", "OppID", F.col("Win").cast("int").alias("Win"))
+    recent = last_n_games(rows, n).groupBy(*TEAM_SEASON).agg(F.sort_array(F.collect_list(game), False).alias("recent"))
+    return rows.groupBy(*TEAM_SEASON).agg(*counts).join(recent, TEAM_SEASON)
+
+
+def merge_summaries(summaries: DataFrame, n: int = LAST_N) -> DataFrame:
+    """The summaries of several batches as those of all their games."""
+    counts = [F.sum(c).alias(c) for c in summaries.columns if c.endswith(("games", "wins"))]
+    recent = F.slice(F.sort_array(F.flatten(F.collect_list("recent")), False), 1, n).alias("recent")
+    return summaries.groupBy(*TEAM_SEASON).agg(*counts, recent)
+
+
+def rates_of(summaries: DataFrame) -> DataFrame:
+    """(Season, TeamID, games, rates) of merged summaries; a rate without games is 0."""
+    share = lambda at: F.coalesce(F.try_divide(F.col(f"{at}wins").cast("double"), F.col(f"{at}games")), F.lit(0.0))
+    recent_wins = F.aggregate("recent", F.lit(0), lambda total, x: total + x["Win"])
+    return summaries.select(
+        *TEAM_SEASON,
+        "games",
+        share("").alias("allgameswinperc"),
+        *(share(f"{venue}_").alias(name) for name, venue in VENUES.items()),
+        (recent_wins / F.size("recent")).alias("last10gameswinperc"),
     )
 
 
@@ -221,10 +99,13 @@ def streaming_win_rates(
     n: int = LAST_N,
     cutoff_day: int = TOURNEY_CUTOFF_DAY,
 ) -> DataFrame:
-    """Catch up with `source` and return the current win-rate table per team and season."""
-    run_until_caught_up(
-        win_rate_updates(game_stream(spark, source, max_files_per_trigger), n, cutoff_day),
-        f"{folder}/updates",
-        f"{folder}/checkpoint",
-    )
-    return latest_rows(spark, f"{folder}/updates", TEAM_SEASON, [f.name for f in WIN_RATE_OUTPUT.fields[2:]])
+    """Catch up with `source` and return the current win-rate table per team and season.
+
+    Each batch is written as one summary row per team and season; reading merges them. A late game enters the last n
+    when its day is later. There is no state besides the written batches, and a replayed batch replaces its own.
+    """
+    games = game_stream(spark, source, max_files_per_trigger)
+    rows = regular_season_team_rows(games, cutoff_day, [*TEAM_SEASON, "DayNum", "OppID", "TeamLoc", "Win"])
+    run_until_caught_up(rows, f"{folder}/updates", f"{folder}/checkpoint", "append", lambda batch: summarize_games(batch, n))
+    schema = spark.createDataFrame([], WIN_RATE_SUMMARY).schema
+    return rates_of(merge_summaries(read_log(spark, f"{folder}/updates", schema).drop(BATCH_COLUMN), n))

@@ -21,7 +21,7 @@ def ranking_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     reader = spark.readStream.schema(RANKINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_pattern(source))
+    return reader.parquet(source_pattern(spark, source))
 
 
 def latest_rank_updates(rankings: DataFrame, cutoff_day: int = TOURNEY_CUTOFF_DAY) -> DataFrame:
@@ -53,9 +53,6 @@ def streaming_ranking_snapshot(
     cutoff_day: int = TOURNEY_CUTOFF_DAY,
 ) -> DataFrame:
     """Catch up with `source` and return each system's latest pre-tournament list per season."""
-    run_until_caught_up(
-        latest_rank_updates(ranking_stream(spark, source, max_files_per_trigger), cutoff_day),
-        f"{folder}/updates",
-        f"{folder}/checkpoint",
-    )
-    return snapshot_of_latest(latest_rows(spark, f"{folder}/updates", TEAM_LIST_KEY, ["RankingDayNum", "OrdinalRank"]))
+    updates = latest_rank_updates(ranking_stream(spark, source, max_files_per_trigger), cutoff_day)
+    run_until_caught_up(updates, f"{folder}/updates", f"{folder}/checkpoint")
+    return snapshot_of_latest(latest_rows(spark, f"{folder}/updates", updates.schema, TEAM_LIST_KEY, ["RankingDayNum", "OrdinalRank"]))
