@@ -106,8 +106,10 @@ def _compare(buckets: int, owner_keeps: bool):
     """Settles a bucket of hashes; hits found before pass through."""
 
     def compare(table: pa.Table) -> pa.Table:
-        if table["bucket"][0].as_py() >= buckets:
-            return table.cast(_ARROW)
+        bucket = table["bucket"][0].as_py()
+        if bucket >= buckets:
+            docs, places = unpack_all(table["docs"].to_pylist(), np.int64), unpack_all(table["places"].to_pylist(), np.int32)
+            return pa.Table.from_batches([_rows([(bucket, None, docs, places)])])
         planes = [np.frombuffer(x, np.uint8).reshape(6, -1) for x in table["hashes"].to_pylist()]
         hashes = unpack(np.concatenate([np.concatenate(planes, axis=1), np.zeros((2, sum(x.shape[1] for x in planes)), np.uint8)]).tobytes(), np.uint64)
         docs, places = unpack_all(table["docs"].to_pylist(), np.int64), unpack_all(table["places"].to_pylist(), np.int32)

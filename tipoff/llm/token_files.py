@@ -31,8 +31,8 @@ SYMBOLS = 1 << 16
 ROUNDS = 4
 LEAST_COUNT = 16
 #: Places for the pieces of text whose ids a worker remembers (a power of 2), and when it starts anew.
-PLACES = 1 << 22
-MOST_REMEMBERED_IDS = 30_000_000
+PLACES = 1 << 21
+MOST_REMEMBERED_IDS = 8_000_000
 #: Slots in which pairs are counted (a power of 2).
 PAIR_BITS = 18
 
@@ -86,7 +86,7 @@ class PieceEncoder:
         self.hashes = np.zeros(PLACES, np.uint64)
         self.begin = np.zeros(PLACES, np.int32)
         self.length = np.zeros(PLACES, np.int32)
-        self.ids, self.used = np.zeros(1 << 20, np.uint16), 0
+        self.ids, self.used = np.zeros(MOST_REMEMBERED_IDS + (1 << 20), np.uint16), 0
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Where the pieces' ids begin in the memory, and their numbers."""
@@ -97,7 +97,7 @@ class PieceEncoder:
             lengths.append(np.fromiter(map(len, found), np.int32, len(found)))
             ids = np.fromiter(chain.from_iterable(found), np.uint16, int(lengths[-1].sum()))
             if self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint16)])
+                self.ids = np.concatenate([self.ids, np.zeros(max(1 << 20, len(ids)), np.uint16)])
             self.ids[self.used : self.used + len(ids)] = ids
             self.used += len(ids)
         lengths = np.concatenate(lengths)
