@@ -65,8 +65,8 @@ def _settled(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray, owner_kee
 
 
 def _hits_by_document(docs: np.ndarray, places: np.ndarray, buckets: int) -> list[tuple[int, None, np.ndarray, np.ndarray]]:
-    """Hits go to their documents' buckets, which are numbered after those of hashes."""
-    return [(buckets + b, None, d, p) for b, _, (d, p) in deal(mix(docs.view(np.uint64)), [docs, places], buckets)]
+    """Hits go to their documents' buckets, half as many as those of hashes and numbered after them."""
+    return [(buckets + b, None, d, p) for b, _, (d, p) in deal(mix(docs.view(np.uint64)), [docs, places], max(1, buckets // 2))]
 
 
 def _sent(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]], buckets: int, owner_keeps: bool) -> pa.RecordBatch:

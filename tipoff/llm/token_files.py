@@ -9,6 +9,7 @@ Files are Parquet, so Spark commits them as a whole and rewrites what a lost exe
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -80,6 +81,8 @@ class PieceEncoder:
     """
 
     def __init__(self, tokenizer_json: str) -> None:
+        # Spark runs a task on each core already; the library's own threads would only add memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
