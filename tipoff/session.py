@@ -12,6 +12,8 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,14 +47,31 @@ def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
 
     This cuts the lineage as `DataFrame.checkpoint` does, but computes the plan once (an
     unpersisted checkpoint computes it again to write it), stores it columnar, and gives the
-    planner the stored size for its join choices.
+    planner the stored size for its join choices. Side tables may hold whole texts, so they are
+    compressed more tightly than Spark's default.
     """
     spark = df.sparkSession
     path = new_run_folder(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.parquet(path)
 
 
+@contextmanager
+def temporary_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """As `checkpointed`, for a table that is only read inside the `with` block; its new folder is removed at the end.
+
+    What the block derives from the table must be written before the block ends.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, name)
+    df.write.parquet(path, compression="zstd")
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Give this package to the executors' Python workers, once a session.
 
