@@ -100,6 +100,8 @@ def judged_documents(docs: DataFrame, carried: list[str] | None = None) -> DataF
     within = ~F.col("base_failed")
     for name in SLACK:
         within = within & (F.col(name) <= F.col(f"most_{name}"))
-    # Limits come from texts that pass the base rules; a source without any has none, and keeps none.
-    judged = rates.join(_limits(rates.where("not base_failed")), own, "left").withColumn("kept", F.coalesce(within, F.lit(False)))
+    # Limits come from texts that pass the base rules; a source without any has none, and keeps none. They are stored, so
+    # that the planner knows their size: a small table is broadcast and no text is shuffled, a large one is merged.
+    limits = checkpointed(_limits(rates.where("not base_failed")), "limits")
+    judged = rates.join(limits, own, "left").withColumn("kept", F.coalesce(within, F.lit(False)))
     return judged.select("doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
