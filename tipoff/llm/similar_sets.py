@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tipoff.llm.components import connected_components
 from tipoff.llm.packed import bucket_count, deal, pack, runs, unpack_all
 from tipoff.llm.words import chunks, mix, segment, shingle_sets
-from tipoff.session import checkpointed, ship_package
+from tipoff.session import checkpointed, ship_package, temporary_table
 
 #: Size bands grow by this factor.
 BAND_GROWTH = 1.5
@@ -238,10 +238,10 @@ def _verified(docs: DataFrame, pairs: DataFrame, percent: int, width: int) -> Da
     """The pairs of documents that link, by their whole shingle sets."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(checkpointed(named, "candidates"), "doc_id", "left_semi")
-    sets = checkpointed(texts.mapInArrow(_shingles_of(width), "doc_id long, shingles binary"), "shingles")
-    one, other = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-    both = pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b")
-    return checkpointed(both.mapInArrow(_linked(percent), "a long, b long"), "linked")
+    with temporary_table(texts.mapInArrow(_shingles_of(width), "doc_id long, shingles binary"), "shingles") as sets:
+        one, other = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
+        both = pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b")
+        return checkpointed(both.mapInArrow(_linked(percent), "a long, b long"), "linked")
 
 
 def _compare_block(percent: int):
@@ -283,17 +283,17 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     spark = docs.sparkSession
     ship_package(spark)
     scan = docs.select("doc_id", "text").mapInArrow(_scan(percent, width, bucket_count(spark)), _SCAN)
-    scan = checkpointed(scan, "sketches")
+    with temporary_table(scan, "sketches") as scan:
+        # Exact copies share one node, named by the smallest id among them.
+        rows = scan.where("bucket is null")
+        keys = ["n_shingles", "key_a", "key_b"]
+        texts = rows.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("node"))
+        nodes = rows.join(texts, keys, "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"), "sketch")
+        nodes = checkpointed(nodes, "nodes")
 
-    # Exact copies share one node, named by the smallest id among them.
-    rows = scan.where("bucket is null")
-    keys = ["n_shingles", "key_a", "key_b"]
-    texts = rows.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("node"))
-    nodes = rows.join(texts, keys, "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"), "sketch")
-    nodes = checkpointed(nodes, "nodes")
+        found = scan.where("bucket is not null").select("bucket", "slots", "owners").groupBy("bucket")
+        found = checkpointed(found.applyInArrow(_pair_up, "a long, b long, slot long"), "pairs")
 
-    found = scan.where("bucket is not null").select("bucket", "slots", "owners").groupBy("bucket")
-    found = checkpointed(found.applyInArrow(_pair_up, "a long, b long, slot long"), "pairs")
     named = nodes.where("n_shingles > 0 and doc_id is not null")
     one = named.select(F.col("doc_id").alias("x"), F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("sketch").alias("sketch_a"))
     other = named.select(F.col("doc_id").alias("y"), F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b"))
