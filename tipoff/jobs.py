@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipoff.operators import agreement
 from tipoff.operators import averages as avg_ops
 from tipoff.operators import games as game_ops
 from tipoff.operators import prep, ratings, summaries, teams, tournament, win_rates
@@ -245,6 +246,18 @@ def pre_tourney_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.pre_tourney_ranks(_inputs(spark, data_dir).rankings)
 
 
+def seed_vs_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, how the seeded teams' seeds and pre-tournament ranks agree."""
+    i = _inputs(spark, data_dir)
+    return agreement.seed_rank_correlation(i.seeds, ratings.ranking_snapshot(i.rankings))
+
+
+def ranking_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rating system, how often the team it ranked better won the tournament game."""
+    i = _inputs(spark, data_dir)
+    return agreement.ranking_accuracy(ratings.pre_tourney_ranks(i.rankings), i.tourney_results)
+
+
 # ---------------------------------------------------------------------------------------------
 # Win rates
 
