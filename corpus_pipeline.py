@@ -15,7 +15,7 @@ from tipoff.llm.phrase_index import contamination
 from tipoff.llm.quality_rules import judged_documents
 from tipoff.llm.queries import tokenized, tokenizer_json
 from tipoff.llm.similar_sets import similar_documents
-from tipoff.session import checkpointed
+from tipoff.session import checkpointed, numbered_rows
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,8 +32,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    hit = contamination(docs, items).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered_rows(docs)
+    found = contamination(rows.select(F.col("row_id").alias("doc_id"), "doc.text"), items)
+    hit = checkpointed(found.where("n_hit > 0").select(F.col("doc_id").alias("row_id")), "contaminated")
+    return rows.join(hit, "row_id", "left_anti").select("doc.*")
 
 
 def in_target_shares(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -256,3 +256,15 @@ def test_pipeline(spark, sf0001):
         kept = stage(spark, docs, sf0001).cache()
         assert kept.columns == docs.columns and 0 < kept.count()
     assert corpus_pipeline.run(spark, sf0001).count() > 0
+
+
+def test_benchmark_passages_go_by_row(spark, tmp_path):
+    """A contaminated row goes, whatever its doc_id, and no clean row goes with it."""
+    passage = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"x {passage}"), (1, passage), (1, "clean"), (None, "clean too"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for df in (docs, spark.read.parquet(f"{tmp_path}/documents.parquet")):
+        kept = corpus_pipeline.free_of_benchmarks(spark, df, str(tmp_path))
+        assert kept.columns == df.columns and {tuple(r) for r in kept.collect()} == set(rows[2:]) and kept.count() == 3

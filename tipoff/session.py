@@ -9,6 +9,7 @@ temporary folder, which is then set as its checkpoint folder.
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 import uuid
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -72,6 +74,19 @@ def temporary_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def numbered_rows(df: DataFrame) -> DataFrame:
+    """(row_id, doc): each row of `df` as a struct, under a number of its own that is the same on every read.
+
+    The number is the row's place in its Parquet file, so a table that is read from files is not copied. Anything else is stored first.
+    """
+    if not re.fullmatch(r"Relation.*\] parquet\s*", df._jdf.queryExecution().analyzed().toString()):
+        df = checkpointed(df, "rows")
+    files = df.select("_metadata.file_path").distinct().orderBy("file_path").collect()
+    numbers = df.sparkSession.createDataFrame([(r.file_path, i << 40) for i, r in enumerate(files)], "file_path string, file_base long")
+    placed = df.select(F.struct("*").alias("doc"), "_metadata.file_path", "_metadata.row_index")
+    return placed.join(F.broadcast(numbers), "file_path").select((F.col("file_base") + F.col("row_index")).alias("row_id"), "doc")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Give this package to the executors' Python workers, once a session.
 
