@@ -24,9 +24,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id. Blank texts link with nothing."""
-    others = similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates, the one with the smallest doc_id. Blank texts link with nothing and stay."""
+    rows = numbered_rows(docs)
+    groups = similar_documents(rows.select(F.col("row_id").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row_id"), "component_id")
+    members = checkpointed(groups.join(rows.select("row_id", "doc.doc_id"), "row_id"), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"]
+    chosen = members.groupBy("component_id").agg(first.alias("row_id"))
+    others = checkpointed(members.join(chosen, "row_id", "left_anti").select("row_id"), "others")
+    return rows.join(others, "row_id", "left_anti").select("doc.*")
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -268,3 +268,13 @@ def test_benchmark_passages_go_by_row(spark, tmp_path):
     for df in (docs, spark.read.parquet(f"{tmp_path}/documents.parquet")):
         kept = corpus_pipeline.free_of_benchmarks(spark, df, str(tmp_path))
         assert kept.columns == df.columns and {tuple(r) for r in kept.collect()} == set(rows[2:]) and kept.count() == 3
+
+
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    """Also where copies share a doc_id or have none; a different text with a dropped row's doc_id stays."""
+    copies = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (5, "the same text"), (4, "the same text"), (None, "no id"), (None, "no id")]
+    single = [(1, "other words"), (5, "and others"), (7, None), (7, None), (None, " ")]
+    spark.createDataFrame(copies + single, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    kept = corpus_pipeline.one_of_each_group(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    want = [*single, (1, "a b c d e f"), (4, "the same text"), (None, "no id")]
+    assert Counter(tuple(r) for r in kept.collect()) == Counter(want)
