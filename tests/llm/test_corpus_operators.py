@@ -155,7 +155,7 @@ def test_mixture(docs, texts):
     total = sum(x for x, _, _ in by_source.values())
     assert sum(t for _, t, _ in by_source.values()) == pytest.approx(1.5 * total)
     for size, target, got in by_source.values():
-        assert target <= 2 * size + 1e-6 and abs(got - target) <= 2 * mixture.BLOCK_WORDS
+        assert target <= 2 * size + 1e-6 and abs(got - target) <= 4
     assert mixture.shared_targets([100, 100, 100, 0], [5, 2, 1, 5], 450, 2) == pytest.approx([200, 500 / 3, 250 / 3, 0])
     assert sorted(mixture.permuted(np.arange(1000), 1000, 7)) == list(range(1000))
 
@@ -278,3 +278,17 @@ def test_one_row_of_each_group_stays(spark, tmp_path):
     kept = corpus_pipeline.one_of_each_group(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
     want = [*single, (1, "a b c d e f"), (4, "the same text"), (None, "no id")]
     assert Counter(tuple(r) for r in kept.collect()) == Counter(want)
+
+
+def test_mixed_texts_are_passages_of_their_documents(spark):
+    """Passages are cut from the text with its white space, and only where a block of the mixture ends."""
+    random.seed(5)
+    white = lambda: random.choice([" ", "\n", "\n\n", "\t ", "\u00a0 "])
+    texts = ["\n" + "".join(f"é{i}x{k}{white()}" for k in range(random.randint(1, 900))) for i in range(60)]
+    docs = spark.createDataFrame([(i, x, "en", "ab"[i % 2], len(x)) for i, x in enumerate(texts)], SCHEMA)
+    got = mixture.mixed_documents(docs).collect()
+    assert all(r.text in texts[r.doc_id] and r.n_chars == len(r.text) for r in got)
+    cut = [r for r in got if r.text != texts[r.doc_id]]
+    blocks = sum(len(WORD.findall(x)) for x in texts) / mixture.BLOCK_WORDS
+    assert 0 < len(cut) <= 4 * blocks + 4
+    assert sum(len(WORD.findall(r.text)) for r in got) == pytest.approx(1.5 * sum(len(WORD.findall(x)) for x in texts), abs=20)

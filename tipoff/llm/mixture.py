@@ -1,30 +1,32 @@
-"""Mixing sources to target weights, in fixed-length blocks.
+"""Mixing sources to target weights, in blocks of the length of a training context.
 
 Each source's documents, end to end, are cut into blocks of as many words. The mixture is a
 sequence of output shards with a fixed number of slots. How many slots of a shard a source gets is drawn from the
 multinomial distribution of the targets, given that all draws add up to the source's total. A
 source's slots are numbered through all shards; slot k takes block P(k), where P is a pseudorandom
 permutation of the source's blocks, and a new one for each pass over them. So every block is
-taken equally often, or once more, and the order is random but the same in every run.
+taken equally often, or once more, and the order is random but the same in every run. A source's last slot takes only
+the first words of its block, as many as its target still lacks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tipoff.llm.words import WORD, mix
-from tipoff.session import checkpointed, ship_package
+from tipoff.llm.words import WORD, chunks, mix, segment, text_bytes
+from tipoff.session import checkpointed, numbered_rows, ship_package
 
 #: Weights of the sources, in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
-#: Words of a block, and slots of an output shard.
-BLOCK_WORDS = 32
-SHARD_SLOTS = 65_536
+#: Words of a block, at most, and slots of an output shard.
+BLOCK_WORDS = 2048
+SHARD_SLOTS = 1024
 #: Groups that a source's documents are numbered in; fixed, so that the numbering never changes.
 GROUPS = 1024
 
@@ -88,8 +90,8 @@ def shard_draw(totals: np.ndarray, shard: int, shards: int, seed: int) -> tuple[
     return before, totals
 
 
-def _slots(numbers: list[int], blocks: np.ndarray, totals: np.ndarray, shards: int, seed: int):
-    """For shard numbers, the source and the block of each slot."""
+def _slots(numbers: list[int], blocks: np.ndarray, totals: np.ndarray, lasts: np.ndarray, shards: int, seed: int):
+    """For shard numbers, the source and the block of each slot, and how many words it takes at most; `lasts` has that of each source's last slot."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (x for batch in batches for x in batch.column(0).to_pylist()):
@@ -97,11 +99,11 @@ def _slots(numbers: list[int], blocks: np.ndarray, totals: np.ndarray, shards: i
             for k in np.flatnonzero(counts):
                 slots = before[k] + np.arange(counts[k])
                 for turn in np.unique(slots // blocks[k]).tolist():
-                    own = slots[slots // blocks[k] == turn] % blocks[k]
-                    at = permuted(own, int(blocks[k]), (seed << 40) + (numbers[k] << 8) + turn)
+                    own = slots[slots // blocks[k] == turn]
+                    at = permuted(own % blocks[k], int(blocks[k]), (seed << 40) + (numbers[k] << 8) + turn)
                     yield pa.RecordBatch.from_pydict(
                         {"shard": np.full(len(at), shard), "source_no": np.full(len(at), numbers[k], np.int32)}
-                        | {"block": at, "turn": np.full(len(at), turn, np.int32)}
+                        | {"block": at, "turn": np.full(len(at), turn, np.int32), "most": np.where(own == totals[k] - 1, lasts[k], BLOCK_WORDS)}
                     )
 
     return fill
@@ -126,10 +128,17 @@ def mixture(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int =
     names = sized.groupBy("source").agg(F.sum("size").alias("n")).orderBy(F.col("source").asc_nulls_last()).collect()
     sizes = [r.n for r in names]
     targets = shared_targets(sizes, [WEIGHTS[i % len(WEIGHTS)] for i in range(len(sizes))], share * sum(sizes), most)
-    blocks = [-(-n // BLOCK_WORDS) for n in sizes]
-    plan = [(i, b, round(t / n * b)) for i, (b, t, n) in enumerate(zip(blocks, targets, sizes)) if n]
+    # As few blocks as their greatest length allows, of even length, so that a small source has no short rest.
+    lengths = [-(-n // max(1, -(-n // BLOCK_WORDS))) for n in sizes]
+    plan = []
+    for i, (n, length, target) in enumerate(zip(sizes, lengths, targets)):
+        if n:
+            turns, rest = divmod(round(target), n)
+            blocks, more = -(-n // length), -(-rest // length)
+            plan.append((i, blocks, turns * blocks + more, rest - (more - 1) * length if more else length))
     of_source = spark.createDataFrame(
-        [(r.source, i, r.n, t) for i, (r, t) in enumerate(zip(names, targets))], "name string, source_no int, source_size long, target double"
+        [(r.source, i, r.n, t, max(1, b)) for i, (r, t, b) in enumerate(zip(names, targets, lengths))],
+        "name string, source_no int, source_size long, target double, length long",
     )
     rows = sized.join(F.broadcast(of_source), F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
@@ -143,36 +152,51 @@ def mixture(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int =
     first = F.col("base") + F.col("offset")
     pieces = (
         placed.withColumns({"first": first, "last": first + F.col("size")})
-        .withColumn("block", F.explode(F.expr(f"sequence(first div {BLOCK_WORDS}, (last - 1) div {BLOCK_WORDS})")))
-        .withColumn("from", F.greatest("first", F.col("block") * BLOCK_WORDS))
-        .withColumn("to", F.least("last", (F.col("block") + 1) * BLOCK_WORDS))
-        .select("source_no", "block", "row_id", "doc_id", (F.col("from") - F.col("first")).alias("begin"), (F.col("to") - F.col("from")).alias("words"))
+        .withColumn("block", F.explode(F.expr("sequence(first div length, (last - 1) div length)")))
+        .withColumn("from", F.greatest("first", F.col("block") * F.col("length")))
+        .withColumn("to", F.least("last", (F.col("block") + 1) * F.col("length")))
+        .withColumn("skipped", F.col("from") - F.col("block") * F.col("length"))
+        .select("source_no", "block", "row_id", "doc_id", "skipped", (F.col("from") - F.col("first")).alias("begin"), (F.col("to") - F.col("from")).alias("words"))
     )
-    counts = np.array([x for _, _, x in plan], np.int64)
+    blocks, counts, lasts = np.array([x[1:] for x in plan], np.int64).reshape(-1, 3).T
     shards = -(-int(counts.sum()) // SHARD_SLOTS)
-    fill = _slots([i for i, _, _ in plan], np.array([b for _, b, _ in plan], np.int64), counts, shards, seed)
-    slots = spark.range(shards).mapInArrow(fill, "shard long, source_no int, block long, turn int")
+    fill = _slots([x[0] for x in plan], blocks, counts, lasts, shards, seed)
+    slots = spark.range(shards).mapInArrow(fill, "shard long, source_no int, block long, turn int, most long")
     # The planner takes the pieces for as few as the documents they come from, and might broadcast them.
-    taken = slots.join(pieces.hint("merge"), ["source_no", "block"]).select("shard", "turn", "row_id", "doc_id", "begin", "words")
+    taken = slots.join(pieces.hint("merge"), ["source_no", "block"]).where("skipped < most")
+    taken = taken.select("shard", "turn", "row_id", "doc_id", "begin", F.least("words", F.col("most") - F.col("skipped")).alias("words"))
     return rows.select("row_id", "doc_id", "source", "size", "source_size", "target"), taken
 
 
+def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows (doc, text, spans), a row (doc, text) for each run of spans without a gap. Texts keep their white space."""
+    for batch in chunks(batches):
+        words, (_, edges) = segment(batch.column(1)), text_bytes(batch.column(1))
+        spans = batch.column(2).flatten()
+        row = np.repeat(np.arange(len(batch)), batch.column(2).value_lengths().to_numpy())
+        begin = spans.field("begin").to_numpy()
+        end = begin + spans.field("words").to_numpy()
+        fresh = np.append(True, (row[1:] != row[:-1]) | (begin[1:] != end[:-1]))
+        row, begin, end = row[fresh], begin[fresh], end[np.append(fresh[1:], True)]
+        # What stands before a text's first word and after its last one belongs to them.
+        start = np.where(begin == 0, edges[row], words.start[words.first[row] + begin])
+        stop = np.where(end == words.counts[row], edges[row + 1], words.end[words.first[row] + end - 1])
+        texts = [words.data[a:b].tobytes().decode() for a, b in zip(start.tolist(), stop.tolist())]
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(texts, pa.string())], ["doc", "text"])
+
+
 def mixed_documents(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
-    """The words that the mixture takes, as documents with the columns of `docs`.
+    """The passages that the mixture takes, as documents with the columns of `docs`.
 
-    A document comes back once for each pass over its source that takes some of it, with the taken
-    words of that pass in `text`, in order; a wholly taken document keeps its text as it is.
+    In each pass over its source, a document comes back once for each run of words that the pass takes, cut from its text
+    as it stands; a wholly taken document keeps its text as it is.
     """
-    columns = docs.columns
-    whole = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "source", "text", F.struct("*").alias("doc"))
-    docs = checkpointed(whole.select("row_id", "doc"), "documents").select("row_id", "doc.doc_id", "doc.source", "doc.text", "doc")
-    _, taken = mixture(docs, share, most, seed)
-    spans = taken.groupBy("row_id", "turn").agg(F.sort_array(F.collect_list(F.struct("begin", "words"))).alias("spans"), F.sum("words").alias("n"))
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    part = F.concat_ws(" ", F.flatten(F.transform("spans", lambda s: F.slice("words", s["begin"].cast("int") + 1, s["words"].cast("int")))))
-    out = docs.select("row_id", "doc").join(spans, "row_id").select("doc", "spans", "n", F.col("doc.text").alias("text"))
-    out = out.select("*", words.alias("words")).select("doc", F.when(F.size("words") == F.col("n"), F.col("text")).otherwise(part).alias("text"))
+    rows = numbered_rows(docs)
+    _, taken = mixture(rows.select("row_id", "doc.doc_id", "doc.source", "doc.text"), share, most, seed)
+    spans = taken.groupBy("row_id", "turn").agg(F.sort_array(F.collect_list(F.struct("begin", "words"))).alias("spans"))
+    whole = rows.join(spans, "row_id").select(F.col("doc").dropFields("text").alias("doc"), "doc.text", "spans")
+    out = whole.mapInArrow(_cut, StructType([whole.schema["doc"], whole.schema["text"]]))
     new = {"text": F.col("text")}
-    if "n_chars" in columns:
-        new["n_chars"] = F.length("text").cast(dict(out.select("doc.*").dtypes)["n_chars"])
-    return out.select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in columns))
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return out.select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
