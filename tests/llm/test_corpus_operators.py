@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tipoff.llm import labels, mixture, nbsvm, personal_data, phrase_index, quality_rules, repeated_passages, similar_sets, token_files, toxicity, url_rules
+from tipoff.llm import labels, logistic, mixture, nbsvm, personal_data, phrase_index, quality_rules, repeated_passages, similar_sets, token_files, toxicity, url_rules
 from tipoff.llm.queries import tokenized, tokenizer_json
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -292,3 +292,23 @@ def test_mixed_texts_are_passages_of_their_documents(spark):
     blocks = sum(len(WORD.findall(x)) for x in texts) / mixture.BLOCK_WORDS
     assert 0 < len(cut) <= 4 * blocks + 4
     assert sum(len(WORD.findall(r.text)) for r in got) == pytest.approx(1.5 * sum(len(WORD.findall(x)) for x in texts), abs=20)
+
+
+def test_wrong_labels_do_not_move_the_boundary():
+    random_ = np.random.default_rng(6)
+    x = np.concatenate([random_.normal(-4, 1, 900), random_.normal(8, 3, 100)])
+    label = (np.arange(1000) >= 900).astype(float)
+    label[[3, 950, 960, 970, 980]] = 1 - label[[3, 950, 960, 970, 980]]  # made-up mistakes
+    x[[950, 960, 970, 980]] = 20
+    missed = lambda fit: int((logistic.probability(x[900:, None], fit(x[:, None], label, penalty=0.01)) < 0.5).sum())
+    assert missed(logistic.fit_mislabelled) <= 3 < missed(logistic.fit_logistic)
+
+
+def test_toxic_texts_are_found(spark, sf001):
+    """Of the held-out toxic texts, not only of all texts."""
+    docs, known = (spark.read.parquet(os.path.join(os.path.dirname(sf001), "sf0.1", f"{x}.parquet")) for x in ("documents", "labels"))
+    scored = toxicity.score_texts(docs.join(known, "doc_id", "left_semi"), toxicity.fit_lexicon(docs, known))
+    held = scored.join(known, "doc_id").where(labels.held_out()).select("score", "toxic").collect()
+    found, toxic = sum(r.score >= 0.5 for r in held if r.toxic), sum(r.toxic for r in held)
+    wrong = sum(r.score >= 0.5 for r in held if not r.toxic)
+    assert found >= 0.85 * toxic and wrong <= 3

@@ -13,11 +13,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipoff.llm.labels import training_sample
-from tipoff.llm.logistic import fit_logistic, probability
+from tipoff.llm.labels import PARTS, training_sample
+from tipoff.llm.logistic import fit_logistic, fit_mislabelled, probability
 from tipoff.llm.words import LETTERS_DIGITS, chunks, mix, run_hashes, segment
 from tipoff.session import checkpointed, ship_package
 
@@ -47,15 +48,17 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(token, label, n): in how many of a task's texts each token stands. A word repeated in one text is no more evidence."""
+    """(token, part, label, n): in how many of a task's texts each token stands. A word repeated in one text is no more evidence."""
     for batch in chunks(batches):
         hashes, first = tokens(batch.column(0))
         row = np.repeat(np.arange(len(batch)), np.diff(first))
         _, one = np.unique(mix(hashes + mix(row.astype(np.uint64))[:, None]), return_index=True)
-        hashes, label = hashes.ravel()[one], batch.column(1).to_numpy()[row[one // hashes.shape[1]]]
-        for kind in (0, 1):
-            found, n = np.unique(hashes[label == kind], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"token": found.view(np.int64), "label": np.full(len(found), kind, np.int32), "n": n.astype(np.int64)})
+        hashes, text = hashes.ravel()[one], row[one // hashes.shape[1]]
+        label, part = (batch.column(k).to_numpy()[text] for k in (1, 2))
+        for kind, of in ((k, p) for k in (0, 1) for p in range(PARTS)):
+            found, n = np.unique(hashes[(label == kind) & (part == of)], return_counts=True)
+            same = {x: np.full(len(found), value, np.int32) for x, value in (("part", of), ("label", kind))}
+            yield pa.RecordBatch.from_pydict({"token": found.view(np.int64), **same, "n": n.astype(np.int64)})
 
 
 def passages(scores: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,34 +118,51 @@ class Lexicon:
         return spans, values, np.where(best > 0, best - np.log(np.maximum(np.diff(first), 1)), -np.inf)
 
 
-def _surprises(lexicon: Lexicon):
+def _surprises(lexicons):
+    """(surprise, label) of each text, by the lexicon that has not learned from the text's part."""
+
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            yield pa.RecordBatch.from_pydict({"surprise": lexicon.passages(batch.column(0))[2], "label": batch.column(1)})
+            for part, lexicon in enumerate(lexicons.value):
+                own = batch.filter(pc.equal(batch.column(2), part))
+                if len(own):
+                    yield pa.RecordBatch.from_pydict({"surprise": lexicon.passages(own.column(0))[2], "label": own.column(1)})
 
     return measure
 
 
-def fit_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = TRAINING_ROWS) -> Lexicon:
-    """Learn word scores and their calibration from at most `rows` labelled documents, a fourth of them for the calibration.
-
-    Without labels of both kinds, no word has a score, and every text gets the share of label 1 (0.5 without any label).
-    """
-    ship_package(docs.sparkSession)
-    sample = training_sample(docs, labels, label, rows)
+def _learned(counts: DataFrame, without: int | None = None) -> Lexicon:
+    """Word scores from the counts of all parts but one."""
     of = lambda kind: F.sum(F.when(F.col("label") == kind, F.col("n")).otherwise(0))
-    counts = checkpointed(sample.where("not calibrates").mapInArrow(_count, "token long, label int, n long").groupBy("token").agg(of(1).alias("toxic"), of(0).alias("other")), "words")
+    counts = (counts if without is None else counts.where(F.col("part") != without)).groupBy("token").agg(of(1).alias("toxic"), of(0).alias("other"))
     n_toxic, n_other = (float(x or 0) for x in counts.agg(F.sum("toxic"), F.sum("other")).first())
+    if not (n_toxic and n_other):
+        return Lexicon(np.zeros(0, np.uint64), np.zeros(0))
     toxic, other = F.col("toxic") + PRIOR, F.col("other") + PRIOR
     odds = F.log(toxic / (n_toxic + PRIOR)) - F.log(other / (n_other + PRIOR))
     scored = counts.select("token", odds.alias("score"), (odds / F.sqrt(1 / toxic + 1 / other)).alias("z"))
     telling = scored.where((F.col("score") > LEAST_ODDS) & (F.col("z") > LEAST_Z))
     best = telling.orderBy(F.desc("z"), "token").limit(MOST_WORDS).select("token", "score").toPandas()
-    if not (n_toxic and n_other):
-        best = best[:0]
-    lexicon = Lexicon(best["token"].to_numpy(np.int64).view(np.uint64), best["score"].to_numpy(float))
-    texts = sample.where("calibrates").mapInArrow(_surprises(lexicon), "surprise double, label int").toPandas()
-    lexicon.beta = fit_logistic(evidence(texts["surprise"].to_numpy(float)), texts["label"].to_numpy(float), penalty=0.01)
+    return Lexicon(best["token"].to_numpy(np.int64).view(np.uint64), best["score"].to_numpy(float))
+
+
+def fit_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = TRAINING_ROWS) -> Lexicon:
+    """Learn word scores and their calibration from at most `rows` labelled documents.
+
+    All of them serve for both: for the calibration, each is scored by words learned from the other parts of the sample.
+    Some labels may be wrong. Without labels of both kinds, no word has a score, and every text gets the share of
+    label 1 (0.5 without any label).
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    sample = checkpointed(training_sample(docs, labels, label, rows).select("text", "label", "part"), "sample")
+    counts = sample.mapInArrow(_count, "token long, part int, label int, n long").groupBy("token", "part", "label").agg(F.sum("n").alias("n"))
+    counts = checkpointed(counts, "words")
+    lexicon = _learned(counts)
+    others = spark.sparkContext.broadcast([_learned(counts, part) for part in range(PARTS)])
+    texts = sample.mapInArrow(_surprises(others), "surprise double, label int").toPandas()
+    known, fit = texts["label"].to_numpy(float), fit_mislabelled if texts["label"].nunique() == 2 else fit_logistic
+    lexicon.beta = fit(evidence(texts["surprise"].to_numpy(float)), known, penalty=0.01)
     return lexicon
 
 
