@@ -312,3 +312,19 @@ def test_toxic_texts_are_found(spark, sf001):
     found, toxic = sum(r.score >= 0.5 for r in held if r.toxic), sum(r.toxic for r in held)
     wrong = sum(r.score >= 0.5 for r in held if not r.toxic)
     assert found >= 0.85 * toxic and wrong <= 3
+
+
+def test_short_credentials(spark):
+    """Whatever their length, between ordinary names and values and long words with digits."""
+    # Made-up credentials.
+    cases = {"password: hunter22": "hunter22", "His pin: 4821.": "4821", '{"pwd": "p@ss-w0rd!", "a": 1}': "p@ss-w0rd!", "?token=a1b2&user=me": "a1b2", "API_KEY = x9.y8, or": "x9.y8"}
+    cases |= {"the password=5f2b9c01d7aa43e6 is made up": "5f2b9c01d7aa43e6", "the key: patience": None, "a monkey: 12 years": None, "thirteen13letters and others": None, "at 10:30": None}
+    cases["secret: " + "a.b1" * 20_000] = "a.b1" * 20_000
+    cases["my password: swordfish"] = "swordfish"
+    rows = list(enumerate(cases))
+    long = [next(x for x in rows if text in x[1]) for text in ("5f2b9c01d7aa43e6", "thirteen13letters")]
+    for more in ([], rows * 30, long[:1] * 500 + long[1:] * 100):  # a few short ones among many long ones count as well
+        found = personal_data.find_personal_data(spark.createDataFrame(rows + more, "doc_id long, text string")).collect()
+        for r in found:
+            text, want = list(cases.items())[r.doc_id]
+            assert [text[x.start : x.end] for x in r.added] == [want] * (want is not None), text[:50]

@@ -1,8 +1,8 @@
 """Personal data in texts, found by patterns and by labelers that vote.
 
 Addresses, network addresses, card and phone numbers have exact patterns and checks. Credentials have none, so weak
-labelers vote on every long run of letters and digits: its form, a gazetteer of words that stand before credentials, and the
-characters between. Expectation-maximisation over the votes estimates how reliable each labeler is. A logistic
+labelers vote on every long run of letters and digits, and on whatever follows a word like "password" and a separator: its
+form, a gazetteer of words that stand before credentials, and the characters between. Expectation-maximisation over the votes estimates how reliable each labeler is. A logistic
 span classifier, trained on the resulting probabilities, takes the votes and the span's own looks. Votes and looks have few
 combinations, so only their counts reach the driver; everything else is SQL functions.
 """
@@ -25,12 +25,24 @@ PATTERNS = {
     "card": (r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])", lambda t: t.rlike(r"[0-9][\x20-]?[0-9][\x20-]?[0-9]")),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: t.contains("+")),
 }
-#: Candidates for credentials: 12 or more letters, digits and _, with a digit and a letter.
+#: Candidates for credentials that nothing announces: 12 or more letters, digits and _, with a digit and a letter.
 SECRET = r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])(?=[0-9]*+[A-Za-z_])[A-Za-z0-9_]{12,}+"
 #: Words that stand before credentials.
 GAZETTEER = ("password", "passwd", "pwd", "token", "secret", "key", "auth", "bearer", "credential", "login", "pin")
+#: Those of them after which a plain word is a credential as well; "key: patience" has none.
+BEFORE_WORDS = ("password", "passwd", "pwd")
+#: A word of the gazetteer with a separator, and the candidate after it: all up to white space or a quote, of any length, without
+#: the punctuation that ends it or that begins another name and value.
+_NAMED = rf"(?<![A-Za-z])(?i:api|access|user|my)?(?i:{'|'.join(GAZETTEER)})[\s\"']{{0,4}}[=:]"
+_STOP = r"&,;.:?)\]}"
+AFTER_NAME = (
+    rf"(?<=[=:\s\"'])(?<={_NAMED}[\s\"']{{0,4}})"
+    rf"(?:[^\s\"'<>{_STOP}]|[{_STOP}](?![{_STOP}]{{0,8}}+(?:[\s\"'<>]|\z)|[A-Za-z0-9_-]{{1,64}}+[=:]))++"
+)
 #: Characters before a candidate that labelers read.
 CONTEXT = 24
+#: Candidates that each of the two certain vote patterns counts for.
+KNOWN_WEIGHT = 10
 KINDS = [*PATTERNS, "secret"]
 
 _VOTES = ["form", "gazetteer", "context"]
@@ -79,8 +91,9 @@ def _matches_of(kind: str, pattern: str) -> Column:
 def _matches(docs: DataFrame) -> DataFrame:
     """(row_id, doc_id, found): the lists of matches of those kinds that a text has."""
     none = F.expr("CAST(array() AS ARRAY<STRUCT<kind: STRING, gap: INT, before: STRING, value: STRING>>)")
-    patterns = {**PATTERNS, "secret": (SECRET, lambda text: text.rlike("[0-9]"))}
-    every = [F.when(may_have(F.col("text")), _matches_of(kind, pattern)).otherwise(none) for kind, (pattern, may_have) in patterns.items()]
+    every = [F.when(may_have(F.col("text")), _matches_of(kind, pattern)).otherwise(none) for kind, (pattern, may_have) in PATTERNS.items()]
+    named = F.when(F.col("text").rlike(_NAMED), _matches_of("secret", f"{AFTER_NAME}|{SECRET}"))
+    every.append(named.when(F.col("text").rlike("[0-9]"), _matches_of("secret", SECRET)).otherwise(none))
     return docs.select("row_id", "doc_id", F.filter(F.array(*every), lambda x: F.size(x) > 0).alias("found"))
 
 
@@ -98,7 +111,9 @@ def _votes(candidates: DataFrame) -> DataFrame:
     return candidates.withColumns(
         {
             "form": value.rlike("^(?:[0-9a-f]{16,}|[A-Z0-9]{16,}|[A-Za-z]{2,4}_[A-Za-z0-9]{16,})$").cast("int"),
-            "gazetteer": before.rlike(f"(?:{'|'.join(GAZETTEER)})[^a-z]*$").cast("int"),
+            "gazetteer": (
+                before.rlike(f"(?:{'|'.join(GAZETTEER)})[^a-z]*$") & (before.rlike(f"(?:{'|'.join(BEFORE_WORDS)})[^a-z]*$") | value.rlike("[^A-Za-z'-]|[a-z][A-Z]"))
+            ).cast("int"),
             "context": before.rlike("[=:]\\s*[\"']?$").cast("int"),
             "long": (F.length(value) >= 16).cast("int"),
             "mixed": (F.length(_digits(value)) * 5 >= F.length(value)).cast("int"),
@@ -132,8 +147,11 @@ def _classified(voted: DataFrame) -> DataFrame:
         return voted
     table = np.array([[r[c] for c in columns] for r in seen], float)
     counts = np.array([r["count"] for r in seen], float)
-    truth, _ = reliabilities(table[:, : len(_VOTES)], counts)
-    beta = fit_logistic(table, truth, counts)
+    # Where candidates are few or of one sort, these tell what votes mean: without any it is no credential, with all it is one.
+    known = np.array([[vote] * len(_VOTES) + [0.5] * len(_LOOKS) for vote in (0, 1)])
+    learned, weight = np.vstack([table, known]), np.append(counts, [KNOWN_WEIGHT] * 2)
+    truth, _ = reliabilities(learned[:, : len(_VOTES)], weight)
+    beta = fit_logistic(learned, truth, weight)
     accepted = probability(table, beta) >= 0.5
     code = sum(F.col(c) * (1 << i) for i, c in enumerate(columns))
     wanted = [int(sum(int(v) << i for i, v in enumerate(row))) for row in table[accepted]]
