@@ -12,11 +12,17 @@ nine decimals before the floor, so values on an edge fall as in exact arithmetic
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tipoff.session import checkpointed
+
 # Fence factor of box-plot whiskers, in inter-quartile ranges.
 WHISKER_IQR = 1.5
+# Ranges that a group's values are cut into when its exact quartiles are looked up.
+VALUE_RANGES = 64
 # Relative rank error of approximate percentiles is 1 / accuracy.
 APPROX_PERCENTILE_ACCURACY = 10000
 # Relative standard deviation of distinct-count sketches; 2% is four deviations away.
@@ -155,49 +161,62 @@ def _stack(df: DataFrame, value_cols: list[str], group_cols: list[str]) -> DataF
     return df.unpivot(group_cols, [_c(v).cast("double").alias(v) for v in value_cols], "column_name", "value")
 
 
+def _quartiles(counts: DataFrame, group_cols: list[str]) -> DataFrame:
+    """(groups..., n, q1, median, q3) from `counts` (groups..., _x, _count), one row per distinct value.
+
+    A group's values are cut into `VALUE_RANGES` ranges of about equal size. Running totals over the ranges tell which of them
+    hold the wanted positions, and only those are sorted, so no task sorts a whole group.
+    """
+    shares = [i / VALUE_RANGES for i in range(1, VALUE_RANGES)]
+    groups = counts.groupBy(*group_cols).agg(F.sum("_count").alias("n"), F.percentile_approx("_x", shares, APPROX_PERCENTILE_ACCURACY).alias("_cuts"))
+    ranged = counts.join(groups, on=group_cols, how="inner").withColumn("_range", F.size(F.filter("_cuts", lambda cut: cut < F.col("_x"))))
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy(*group_cols, "_range").agg(F.sum("_count").alias("_size"), F.first("n").alias("n"))
+    starts = starts.withColumn("_start", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    positions = [F.lit(p) * (F.col("n") - 1) for p in (0.25, 0.5, 0.75)]
+    wanted = [edge(p).cast("bigint") for p in positions for edge in (F.floor, F.ceil)]
+    inside = lambda start, size: [(w >= F.col(start)) & (w < F.col(start) + F.col(size)) for w in wanted]
+    holds_one = reduce(lambda x, y: x | y, inside("_start", "_size"))
+    sorted_range = Window.partitionBy(*group_cols, "_range").orderBy("_x").rowsBetween(Window.unboundedPreceding, -1)
+    found = (
+        ranged.drop("n", "_cuts")
+        .join(starts.where(holds_one).select(*group_cols, "_range", "_start", "n"), on=[*group_cols, "_range"], how="inner")
+        .withColumn("_first", F.col("_start") + F.coalesce(F.sum("_count").over(sorted_range), F.lit(0)))
+        .groupBy(*group_cols)
+        .agg(F.first("n").alias("n"), *[F.max(F.when(hit, F.col("_x"))).alias(f"_v{i}") for i, hit in enumerate(inside("_first", "_count"))])
+    )
+    quartiles = []
+    for i, (name, position) in enumerate(zip(("q1", "median", "q3"), positions)):
+        low, high, part = F.col(f"_v{2 * i}"), F.col(f"_v{2 * i + 1}"), position - F.floor(position)
+        quartiles.append(F.when(low == high, low).otherwise((1 - part) * low + part * high).alias(name))
+    return found.select(*group_cols, "n", *quartiles)
+
+
 def box_stats(df: DataFrame, value: str, group_cols: list[str]) -> DataFrame:
     """(groups..., n, q1, median, q3, whisker_low, whisker_high, outliers) of `value`.
 
     Quartiles interpolate linearly at position p * (n - 1); whiskers are the furthest values
     within 1.5 inter-quartile ranges of the quartiles; outliers are the values beyond them.
-    Exact quartiles aggregate a value-to-count map per group (distinct values, not rows), then
-    a second pass over the values finds the whiskers.
+    Nulls are ignored; a group without values, or an empty table, gives no row. `df` is computed
+    once: its distinct values and their counts are stored, and everything else reads those.
     """
     x = _c(value).cast("double")
-    vals = df.where(x.isNotNull()).select(*group_cols, x.alias("_x"))
-    quart = vals.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col("_x"), [0.25, 0.5, 0.75]).alias("_q"),
-    )
-    quart = quart.select(
-        *group_cols,
-        "n",
-        (-F.col("_low") + 0.0).alias("q1"),
-        F.col("_q")[0].alias("median"),
-        F.col("_q")[1].alias("q3"),
-    )
+    counts = df.where(x.isNotNull()).groupBy(*group_cols, x.alias("_x")).agg(F.count(F.lit(1)).alias("_count"))
+    counts = checkpointed(counts, "value-counts")
     iqr = F.col("q3") - F.col("q1")
     low_fence = F.col("q1") - F.lit(WHISKER_IQR) * iqr
     high_fence = F.col("q3") + F.lit(WHISKER_IQR) * iqr
-    whiskers = (
-        vals.join(quart, on=group_cols, how="inner")
-        .groupBy(*group_cols)
+    kept = ["n", "q1", "median", "q3"]
+    beyond = (F.col("_x") < low_fence) | (F.col("_x") > high_fence)
+    return (
+        counts.join(_quartiles(counts, group_cols), on=group_cols, how="inner")
+        .groupBy(*group_cols, *kept)
         .agg(
             F.min(F.when(F.col("_x") >= low_fence, F.col("_x"))).alias("whisker_low"),
             F.max(F.when(F.col("_x") <= high_fence, F.col("_x"))).alias("whisker_high"),
-            F.count_if((F.col("_x") < low_fence) | (F.col("_x") > high_fence)).alias("outliers"),
+            F.sum(F.when(beyond, F.col("_count")).otherwise(0)).alias("outliers"),
         )
     )
-    return quart.join(whiskers, on=group_cols, how="inner").select(
-        *group_cols,
-        F.col("n").cast("bigint").alias("n"),
-        "q1",
-        "median",
-        "q3",
-        "whisker_low",
-        "whisker_high",
-        F.col("outliers").cast("bigint").alias("outliers"),
-    )
 
 
 def box_stats_of_columns(df: DataFrame, value_cols: list[str], group_cols: list[str]) -> DataFrame:
