@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.llm.labels import held_out
+from tipoff.llm.languages import fit_languages, label_languages
 from tipoff.llm.mixture import mixture
 from tipoff.llm.nbsvm import fit_quality, score_quality
 from tipoff.llm.personal_data import PATTERNS, find_personal_data
@@ -116,3 +117,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(number, PATTERNS), F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"), listed(F.array_sort(F.concat("base", "added"))).alias("spans")
     )
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of each of `documents` and its share of the text, learned from three quarters of them."""
+    docs = _table(spark, data_dir, "documents")
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(True))
+    labelled = label_languages(docs, fit_languages(docs.where(~held)))
+    return labelled.select("doc_id", held.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
