@@ -43,13 +43,13 @@ def test_equals_a_plain_search(min_words, min_periods):
 
 def test_odd_rows(spark):
     long = "x y " * 150_000 + "end"
-    texts = [None, "", " \n", "one", "a b c " * 8, "a b c " * 8, "é é z " * 12 + "q", "a " * 23, long]
+    texts = [None, "", " \n", "one", "a b c " * 8, "a b c " * 8, "é\u00a0é z " * 12 + "q", "a " * 23, long]
     df = spark.createDataFrame([(None if i == 5 else i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, runs int")
     got = {r.n_words if r.doc_id is None else r.doc_id: (r.n_words, [tuple(x) for x in r.runs], r.collapsed) for r in find_runs(df).collect()}
     assert got[0] == got[1] == got[2] == (0, [], "")
     assert got[3] == (1, [], "one")
     assert got[4] == got[24] == (24, [(0, 24, 3)], "a b c")
-    assert got[6] == (25, [(0, 24, 2)], "é é z q")  # a no-break space does not end a word
+    assert got[6] == (25, [(0, 24, 2)], "é\u00a0é z q")  # a no-break space does not end a word
     assert got[7] == (23, [], " ".join("a" * 23))
     assert got[8] == (300_001, [(0, 300_000, 2)], "x y end")
     assert find_runs(df.where("false")).collect() == []

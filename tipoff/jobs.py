@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tipoff.operators import agreement
 from tipoff.operators import averages as avg_ops
 from tipoff.operators import games as game_ops
-from tipoff.operators import prep, ratings, summaries, teams, tournament, win_rates
+from tipoff.operators import prep, ratings, strength, summaries, teams, tournament, win_rates
 from tipoff.plans.features import compile_features as assemble_and_project
 from tipoff.plans.features import feature_stages, rounded_3dp, rounded_whole, team_season_table
 from tipoff.plans.features import union_seasons as concat_seasons
@@ -294,6 +294,13 @@ def win_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*K, "TeamName", *WIN_RATE_COLUMNS)
 
 
+def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and season, a rating in points from winning margins and the strength of all opponents."""
+    i = _inputs(spark, data_dir)
+    rated = strength.schedule_adjusted_ratings(_rows(i, ["Season", "TeamID", "OppID", "TeamScore", "OppScore"]))
+    return teams.attach_team_names(rated, _names(i)).select(*K, "TeamName", "games", "rating")
+
+
 # ---------------------------------------------------------------------------------------------
 # Tournament
 

@@ -57,9 +57,17 @@ def load_stage(
     return conform(df, schema, folder)
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a new table; fails if `path` already holds one."""
-    _writer(df, fmt).mode("errorifexists").save(path)
+def save_seasons(df: DataFrame, folder: str, seasons: list[int], fmt: str = "parquet") -> None:
+    """As `save_stage`, and leaves an empty table for each of `seasons` that `df` has no rows of."""
+    save_stage(df.where(F.col("Season").isin(seasons)), folder, fmt)
+    found = {r.Season for r in df.select("Season").distinct().collect()}
+    for season in sorted(set(seasons) - found):
+        _writer(df.drop("Season").limit(0), fmt).mode("overwrite").save(f"{folder}/Season={season}")
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", replace: bool = False) -> None:
+    """Write a table. If `path` already holds one, it is replaced with `replace`; otherwise that fails."""
+    _writer(df, fmt).mode("overwrite" if replace else "errorifexists").save(path)
 
 
 def read_table_back(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
@@ -85,10 +93,10 @@ def square_matrix_schema(features: list[str]) -> StructType:
     )
 
 
-def export_square_matrix(corr: DataFrame, features: list[str], path: str, fmt: str = "csv") -> DataFrame:
+def export_square_matrix(corr: DataFrame, features: list[str], path: str, fmt: str = "csv", replace: bool = False) -> DataFrame:
     """Write the matrix as a labelled square table (row labels first) and read it back.
 
     The matrix is small (width by width), so it is written as one file.
     """
-    write_table(square_matrix(corr, features).coalesce(1), path, fmt)
+    write_table(square_matrix(corr, features).coalesce(1), path, fmt, replace)
     return read_table_back(corr.sparkSession, path, square_matrix_schema(features), fmt)
