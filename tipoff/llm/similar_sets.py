@@ -12,8 +12,9 @@ a lower bound of their sets' symmetric difference. That bound is used twice:
   pairs that do not link before any set is compared.
 
 What remains is compared shingle by shingle. No link is lost: where many documents share a slot,
-they are first linked to the one with the smallest id, and after that only documents that are still
-in different components are compared with each other, in blocks.
+they are first linked to the one with the smallest id, then to others in turn as long as that connects
+many, and after that only documents outside the slot's largest component are compared with all others,
+in blocks. A block gives fewer links than it has documents.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.llm.components import connected_components
-from tipoff.llm.packed import bucket_count, deal, pack, runs, unpack_all
+from tipoff.llm.packed import bucket_count, deal, pack, runs, unpack, unpack_all
 from tipoff.llm.words import chunks, mix, segment, shingle_sets
 from tipoff.session import checkpointed, ship_package, temporary_table
 
@@ -34,8 +35,10 @@ from tipoff.session import checkpointed, ship_package, temporary_table
 BAND_GROWTH = 1.5
 #: Documents that share a slot are paired at once up to this number, and compared in blocks beyond it.
 PAIRED_AT_ONCE = 8
-#: Documents of one block.
-BLOCK = 2048
+#: Stands for a bucket on rows that no task has to gather: slots that many documents of one task share.
+KEPT_HERE = -1
+#: Shingles of the documents on each side of a block.
+BLOCK_SHINGLES = 2_000_000
 #: Slots that are held in a task before they are sent.
 HELD_SLOTS = 1_500_000
 
@@ -128,12 +131,21 @@ def _scan(percent: int, width: int, buckets: int):
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def sent() -> pa.RecordBatch:
-            parts = list(deal(np.concatenate([x for x, _ in held]), [np.concatenate([x for _, x in held])], buckets))
+            hashes, owners = (np.concatenate(x) for x in zip(*held))
             held.clear()
+            order = np.lexsort((owners, hashes))
+            hashes, owners = hashes[order], owners[order]
+            starts, lengths = runs(hashes)
+            many = np.repeat(lengths > PAIRED_AT_ONCE, lengths)
+            few = ~many | (np.arange(len(hashes)) - np.repeat(starts, lengths) <= PAIRED_AT_ONCE)
+            parts = [(b, pack(s.astype(np.uint32)), pack(o)) for b, s, (o,) in deal(hashes[few], [owners[few]], buckets)]
+            if many.any():  # stay here, but for the first few, which tell the bucket that there are many
+                bucket = ((hashes[many] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+                parts.append((KEPT_HERE, pack(bucket << np.uint64(32) | hashes[many] & np.uint64(0xFFFFFFFF)), pack(owners[many])))
             none = [None] * len(parts)
             return pa.RecordBatch.from_pydict(
                 {"doc_id": none, "n_shingles": none, "key_a": none, "key_b": none, "sketch": none}
-                | {"bucket": [b for b, _, _ in parts], "slots": [pack(s.astype(np.uint32)) for _, s, _ in parts], "owners": [pack(o) for _, _, (o,) in parts]},
+                | {name: [part[i] for part in parts] for i, name in enumerate(("bucket", "slots", "owners"))},
                 schema=schema,
             )
 
@@ -191,6 +203,15 @@ def _pair_up(table: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate(a), "b": np.concatenate(b), "slot": pa.concat_arrays([pa.nulls(few, pa.int64()), pa.array(slot, pa.int64())])})
 
 
+def _kept_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """As `_pair_up`, for slots that many documents of one task share: pairs with the smallest id of these."""
+    for batch in batches:
+        for slots, owners in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            slots, owners = unpack(slots, np.int64), unpack(owners, np.int64)
+            starts, lengths = runs(slots)
+            yield pa.RecordBatch.from_pydict({"a": np.repeat(owners[starts], lengths), "b": owners, "slot": slots})
+
+
 def _may_link(percent: int):
     """Keeps pairs whose sizes and sketches allow a link."""
 
@@ -244,29 +265,64 @@ def _verified(docs: DataFrame, pairs: DataFrame, percent: int, width: int) -> Da
         return checkpointed(both.mapInArrow(_linked(percent), "a long, b long"), "linked")
 
 
-def _compare_block(percent: int):
-    """Pairs of one block, or between two, that are in different components and may link by their sketches."""
+def _link_block(percent: int):
+    """Links (a, b) between documents of different components in one block, as few as connect all that are similar.
+
+    Rows that ask are compared with all others by their sketches, then by their whole shingle sets. Two documents that a link of
+    this block has already connected are not compared again, so a block gives fewer links than it has documents.
+    """
+
+    def link(table: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        size = np.array([len(x) for x in sets])
+        sketches = [np.frombuffer(x, np.uint64) for x in bit_sketches(np.concatenate(sets), np.concatenate([[0], np.cumsum(size)]))]
+        narrow = min(map(len, sketches))
+        bits = np.stack([_folded(x, narrow) for x in sketches])
+        ids, root = table["doc_id"].to_numpy(), table["component"].to_numpy().copy()
+        a, b = [], []
+        for i in np.flatnonzero(table["asks"].to_numpy(zero_copy_only=False)).tolist():
+            others = np.flatnonzero((root != root[i]) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])))
+            apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            for j in others[apart * (100 + percent) <= (size[others] + size[i]) * (100 - percent)].tolist():
+                if root[j] != root[i]:
+                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * both >= percent * (size[i] + size[j] - both):
+                        a.append(ids[i])
+                        b.append(ids[j])
+                        root[root == root[j]] = root[i]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return link
+
+
+def _still_apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """(slot, node, component, n_shingles) of slots with documents in different components."""
+    now = members.join(components, "node", "left").select("slot", "node", F.coalesce("component", "node").alias("component"), "n_shingles")
+    slots = (
+        now.groupBy("slot")
+        .agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor(F.xxhash64("node")).alias("who"))
+        .where("low != high")
+        .groupBy("size", "who")  # the same documents often share several slots
+        .agg(F.min("slot").alias("slot"))
+    )
+    return checkpointed(now.join(slots.select("slot"), "slot"), "apart")
+
 
-    def compare(table: pa.Table) -> pa.Table:
-        sketches = [np.frombuffer(x, np.uint64) for x in table["sketch"].to_pylist()]
-        size = min(map(len, sketches))
-        bits = np.stack([_folded(x, size) for x in sketches])
-        ids, component, part, n = (table[x].to_numpy() for x in ("doc_id", "component", "part", "n_shingles"))
-        crossed = table["i"][0].as_py() != table["j"][0].as_py()
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for k in range(len(ids)):
-            if crossed and part[k] != table["i"][0].as_py():
-                continue
-            later = (part != part[k]) if crossed else np.arange(len(ids)) > k
-            later = np.flatnonzero(later & (component != component[k]))
-            later = later[100 * np.minimum(n[later], n[k]) >= percent * np.maximum(n[later], n[k])]
-            apart = np.bitwise_count(bits[later] ^ bits[k]).sum(axis=1, dtype=np.int64)
-            later = later[apart * (100 + percent) <= (n[later] + n[k]) * (100 - percent)]
-            a.append(np.minimum(ids[later], ids[k]))
-            b.append(np.maximum(ids[later], ids[k]))
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+def _compared(apart: DataFrame, asking: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the documents of `asking` (slot, node) and all others of their slots.
 
-    return compare
+    Both sides are cut into parts by the size of their shingle sets, and each pair of parts is one task's work.
+    """
+    parts = lambda name: F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.lit(1)).cast("int").alias(name)
+    asking = apart.join(asking, ["slot", "node"], "left_semi")
+    slots = asking.groupBy("slot").agg(parts("rows")).join(apart.groupBy("slot").agg(parts("columns")), "slot")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    own = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    kept = ["slot", "node", "component"]
+    asks = asking.join(slots, "slot").select(*kept, own("rows").alias("i"), every("columns").alias("j"), F.lit(True).alias("asks"))
+    answers = apart.join(slots, "slot").select(*kept, every("rows").alias("i"), own("columns").alias("j"), F.lit(False).alias("asks"))
+    blocks = asks.union(answers).join(sets.withColumnRenamed("doc_id", "node"), "node").withColumnRenamed("node", "doc_id")
+    return checkpointed(blocks.groupBy("slot", "i", "j").applyInArrow(_link_block(percent), "a long, b long"), "linked")
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -291,8 +347,10 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
         nodes = rows.join(texts, keys, "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"), "sketch")
         nodes = checkpointed(nodes, "nodes")
 
-        found = scan.where("bucket is not null").select("bucket", "slots", "owners").groupBy("bucket")
-        found = checkpointed(found.applyInArrow(_pair_up, "a long, b long, slot long"), "pairs")
+        pairs = "a long, b long, slot long"
+        kept = scan.where(F.col("bucket") == KEPT_HERE).select("slots", "owners").mapInArrow(_kept_pairs, pairs)
+        found = scan.where("bucket >= 0").select("bucket", "slots", "owners").groupBy("bucket").applyInArrow(_pair_up, pairs)
+        found = checkpointed(found.union(kept), "pairs")
 
     named = nodes.where("n_shingles > 0 and doc_id is not null")
     one = named.select(F.col("doc_id").alias("x"), F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("sketch").alias("sketch_a"))
@@ -305,27 +363,23 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     components = checkpointed(connected_components(links), "components")
 
     # Slots of many documents: only what is still apart has to be compared.
-    reached = named.join(components, "node", "left").select("doc_id", "node", F.coalesce("component", "node").alias("component"))
+    sized = named.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"))
     members = found.where("slot is not null").select("slot", F.col("b").alias("doc_id")).distinct()
-    members = checkpointed(members.join(reached, "doc_id").select("slot", "node", "component").distinct(), "slots")
-    apart = (
-        members.groupBy("slot")
-        .agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor(F.xxhash64("node")).alias("who"))
-        .where("low != high")
-        .groupBy("size", "who")  # the same documents often share several slots
-        .agg(F.min("slot").alias("slot"))
-        .withColumn("parts", F.ceil(F.col("size") / BLOCK).cast("int"))
-    )
-    blocks = (
-        members.join(apart, "slot")
-        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumns({"i": F.least("part", "with"), "j": F.greatest("part", "with")})
-        .join(named.where("doc_id = node").select("node", "n_shingles", "sketch").dropDuplicates(["node"]), "node")
-        .select("slot", "i", "j", "part", F.col("node").alias("doc_id"), "component", "n_shingles", "sketch")
-    )
-    more = blocks.groupBy("slot", "i", "j").applyInArrow(_compare_block(percent), "a long, b long").distinct()
-    more = _verified(docs, checkpointed(more, "candidates"), percent, width)
-    if not more.isEmpty():
+    members = checkpointed(members.join(named.select("doc_id", "node"), "doc_id").select("slot", "node").distinct().join(sized, "node"), "slots")
+    apart = _still_apart(members, components)
+    if not apart.isEmpty():
+        texts = docs.select("doc_id", "text").join(checkpointed(apart.select(F.col("node").alias("doc_id")).distinct(), "candidates"), "doc_id", "left_semi")
+        with temporary_table(texts.mapInArrow(_shingles_of(width), "doc_id long, shingles binary"), "shingles") as sets:
+            turn, progress = 0, True
+            while progress:  # one document of each slot is compared with all others, as long as that connects many
+                one = apart.groupBy("slot").agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("node"))
+                more = _compared(apart, one, sets, percent)
+                turn, progress = turn + 1, 10 * more.count() > apart.count()
+                links = links.union(more)
+                components = checkpointed(connected_components(links), "components")
+                apart = _still_apart(members, components)
+            # The largest component of a slot is done with itself; all other documents are compared with every one.
+            largest = apart.groupBy("slot", "component").count().groupBy("slot").agg(F.max_by("component", F.struct("count", "component")).alias("component"))
+            more = _compared(apart, apart.join(largest, ["slot", "component"], "left_anti").select("slot", "node"), sets, percent)
         components = checkpointed(connected_components(links.union(more)), "components")
     return nodes.join(components, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
