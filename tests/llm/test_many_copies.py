@@ -34,6 +34,6 @@ def test_a_block_gives_fewer_links_than_documents():
     base = np.unique(rng.integers(0, 2**63, 200, np.uint64))
     sets = [np.unique(np.where(rng.random(len(base)) < 0.02, rng.integers(0, 2**63, len(base), np.uint64), base)) for _ in range(300)]
     ids = np.arange(300)
-    table = pa.table({"doc_id": ids, "component": ids, "asks": np.ones(300, bool), "shingles": pa.array([x.tobytes() for x in sets], pa.binary())})
+    table = pa.table({"node": ids, "component": ids, "asks": np.ones(300, bool), "shingles": pa.array([x.tobytes() for x in sets], pa.binary())})
     links = _link_block(80)(table)
     assert len(links) == 299

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tipoff.llm.components import connected_components
@@ -265,20 +265,39 @@ def _verified(docs: DataFrame, pairs: DataFrame, percent: int, width: int) -> Da
         return checkpointed(both.mapInArrow(_linked(percent), "a long, b long"), "linked")
 
 
+def _may_link_in_block(percent: int):
+    """The documents (slot, node) of one block that may link with one of another component, by their sketches."""
+
+    def check(table: pa.Table) -> pa.Table:
+        sketches = [np.frombuffer(x, np.uint64) for x in table["sketch"].to_pylist()]
+        narrow = min(map(len, sketches))
+        bits = np.stack([_folded(x, narrow) for x in sketches])
+        component, size = table["component"].to_numpy(), table["n_shingles"].to_numpy()
+        found = np.zeros(len(size), bool)
+        for i in np.flatnonzero(table["asks"].to_numpy(zero_copy_only=False)).tolist():
+            others = np.flatnonzero((component != component[i]) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])))
+            apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            others = others[apart * (100 + percent) <= (size[others] + size[i]) * (100 - percent)]
+            found[others] = True
+            found[i] |= len(others) > 0
+        return table.select(["slot", "node"]).filter(pa.array(found))
+
+    return check
+
+
 def _link_block(percent: int):
     """Links (a, b) between documents of different components in one block, as few as connect all that are similar.
 
-    Rows that ask are compared with all others by their sketches, then by their whole shingle sets. Two documents that a link of
-    this block has already connected are not compared again, so a block gives fewer links than it has documents.
+    Documents that a link of this block has already connected are not compared again, so a block gives fewer links than it has
+    documents.
     """
 
     def link(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
-        size = np.array([len(x) for x in sets])
+        size, node, root = np.array([len(x) for x in sets]), table["node"].to_numpy(), table["component"].to_numpy().copy()
         sketches = [np.frombuffer(x, np.uint64) for x in bit_sketches(np.concatenate(sets), np.concatenate([[0], np.cumsum(size)]))]
         narrow = min(map(len, sketches))
         bits = np.stack([_folded(x, narrow) for x in sketches])
-        ids, root = table["doc_id"].to_numpy(), table["component"].to_numpy().copy()
         a, b = [], []
         for i in np.flatnonzero(table["asks"].to_numpy(zero_copy_only=False)).tolist():
             others = np.flatnonzero((root != root[i]) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])))
@@ -287,8 +306,8 @@ def _link_block(percent: int):
                 if root[j] != root[i]:
                     both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                     if 100 * both >= percent * (size[i] + size[j] - both):
-                        a.append(ids[i])
-                        b.append(ids[j])
+                        a.append(node[i])
+                        b.append(node[j])
                         root[root == root[j]] = root[i]
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -308,21 +327,22 @@ def _still_apart(members: DataFrame, components: DataFrame) -> DataFrame:
     return checkpointed(now.join(slots.select("slot"), "slot"), "apart")
 
 
-def _compared(apart: DataFrame, asking: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between the documents of `asking` (slot, node) and all others of their slots.
+def _blocks(apart: DataFrame, held: DataFrame) -> GroupedData:
+    """The comparisons that are left in each slot, by block (slot, i, j), with what `held` has of each node.
 
-    Both sides are cut into parts by the size of their shingle sets, and each pair of parts is one task's work.
+    The largest component of a slot is done with itself, so only the other documents ask, and all answer. Both sides are cut into
+    parts by the size of their shingle sets.
     """
+    largest = apart.groupBy("slot", "component").count().groupBy("slot").agg(F.max_by("component", F.struct("count", "component")).alias("component"))
+    asking = apart.join(largest, ["slot", "component"], "left_anti")
     parts = lambda name: F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.lit(1)).cast("int").alias(name)
-    asking = apart.join(asking, ["slot", "node"], "left_semi")
     slots = asking.groupBy("slot").agg(parts("rows")).join(apart.groupBy("slot").agg(parts("columns")), "slot")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     own = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
-    kept = ["slot", "node", "component"]
+    kept = ["slot", "node", "component", "n_shingles"]
     asks = asking.join(slots, "slot").select(*kept, own("rows").alias("i"), every("columns").alias("j"), F.lit(True).alias("asks"))
     answers = apart.join(slots, "slot").select(*kept, every("rows").alias("i"), own("columns").alias("j"), F.lit(False).alias("asks"))
-    blocks = asks.union(answers).join(sets.withColumnRenamed("doc_id", "node"), "node").withColumnRenamed("node", "doc_id")
-    return checkpointed(blocks.groupBy("slot", "i", "j").applyInArrow(_link_block(percent), "a long, b long"), "linked")
+    return asks.union(answers).join(held, "node").groupBy("slot", "i", "j")
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -363,23 +383,29 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     components = checkpointed(connected_components(links), "components")
 
     # Slots of many documents: only what is still apart has to be compared.
-    sized = named.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"))
+    sketches = checkpointed(named.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "sketches")
     members = found.where("slot is not null").select("slot", F.col("b").alias("doc_id")).distinct()
-    members = checkpointed(members.join(named.select("doc_id", "node"), "doc_id").select("slot", "node").distinct().join(sized, "node"), "slots")
-    apart = _still_apart(members, components)
+    members = members.join(named.select("doc_id", "node"), "doc_id").select("slot", "node").distinct()
+    members = checkpointed(members.join(sketches.select("node", "n_shingles"), "node"), "slots")
+    apart, turn, progress = _still_apart(members, components), 0, True
+    while progress and not apart.isEmpty():  # one document of each slot against all others, as long as that connects many
+        one = apart.groupBy("slot").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("one"))
+        pairs = apart.join(one, "slot").where("component != one.component").select(F.col("one.node").alias("a"), F.col("node").alias("b")).distinct()
+        for x in "ab":
+            pairs = pairs.join(sketches.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")), x)
+        pairs = pairs.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(_may_link(percent), "a long, b long")
+        more = _verified(docs, checkpointed(pairs, "candidates"), percent, width)
+        turn, progress = turn + 1, 10 * more.count() > apart.select("node").distinct().count()
+        links = links.union(more)
+        components = checkpointed(connected_components(links), "components")
+        apart = _still_apart(members, components)
     if not apart.isEmpty():
+        near = _blocks(apart, sketches.select("node", "sketch")).applyInArrow(_may_link_in_block(percent), "slot long, node long")
+        near = checkpointed(near.distinct(), "near").join(sketches.select("node", "n_shingles"), "node")
+        apart = _still_apart(near, components)
         texts = docs.select("doc_id", "text").join(checkpointed(apart.select(F.col("node").alias("doc_id")).distinct(), "candidates"), "doc_id", "left_semi")
         with temporary_table(texts.mapInArrow(_shingles_of(width), "doc_id long, shingles binary"), "shingles") as sets:
-            turn, progress = 0, True
-            while progress:  # one document of each slot is compared with all others, as long as that connects many
-                one = apart.groupBy("slot").agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("node"))
-                more = _compared(apart, one, sets, percent)
-                turn, progress = turn + 1, 10 * more.count() > apart.count()
-                links = links.union(more)
-                components = checkpointed(connected_components(links), "components")
-                apart = _still_apart(members, components)
-            # The largest component of a slot is done with itself; all other documents are compared with every one.
-            largest = apart.groupBy("slot", "component").count().groupBy("slot").agg(F.max_by("component", F.struct("count", "component")).alias("component"))
-            more = _compared(apart, apart.join(largest, ["slot", "component"], "left_anti").select("slot", "node"), sets, percent)
+            more = _blocks(apart, sets.withColumnRenamed("doc_id", "node")).applyInArrow(_link_block(percent), "a long, b long")
+            more = checkpointed(more, "linked")
         components = checkpointed(connected_components(links.union(more)), "components")
     return nodes.join(components, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
