@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tipoff.operators import agreement
 from tipoff.operators import averages as avg_ops
 from tipoff.operators import games as game_ops
-from tipoff.operators import prep, ratings, strength, summaries, teams, tournament, win_rates
+from tipoff.operators import prep, ratings, strength, summaries, teams, timeline, tournament, win_rates
 from tipoff.plans.features import compile_features as assemble_and_project
 from tipoff.plans.features import feature_stages, rounded_3dp, rounded_whole, team_season_table
 from tipoff.plans.features import union_seasons as concat_seasons
@@ -301,6 +301,19 @@ def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.attach_team_names(rated, _names(i)).select(*K, "TeamName", "games", "rating")
 
 
+def longest_win_streak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and season, its longest run of regular-season wins and the run it takes into the tournament."""
+    i = _inputs(spark, data_dir)
+    streaks = timeline.longest_win_streak(_rows(i, GAME_SIDE))
+    return teams.attach_team_names(streaks, _names(i)).select(*K, "TeamName", "longest_streak", "first_day", "last_day", "final_streak")
+
+
+def rank_before_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game with both teams' latest rank published before it, per rating system."""
+    i = _inputs(spark, data_dir)
+    return timeline.rank_before_game(i.games, i.rankings)
+
+
 # ---------------------------------------------------------------------------------------------
 # Tournament
 
