@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.operators import agreement
+from tipoff.operators import agreement, drift
 from tipoff.operators import averages as avg_ops
 from tipoff.operators import games as game_ops
 from tipoff.operators import prep, ratings, strength, summaries, teams, timeline, tournament, win_rates
@@ -308,6 +308,11 @@ def longest_win_streak(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.attach_team_names(streaks, _names(i)).select(*K, "TeamName", "longest_streak", "first_day", "last_day", "final_streak")
 
 
+def pregame_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every regular-season team row with the team's win rate and averages up to the day before, so nothing is known too early."""
+    return avg_ops.pregame_averages(_rows(_inputs(spark, data_dir)))
+
+
 def rank_before_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game with both teams' latest rank published before it, per rating system."""
     i = _inputs(spark, data_dir)
@@ -411,6 +416,11 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.column_summary(_features(_inputs(spark, data_dir)), FEATURES + [LABEL])
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and column of the feature table, how far its distribution lies from that of all earlier seasons."""
+    return drift.distribution_gaps(_features(_inputs(spark, data_dir)), FEATURES + [LABEL])
+
+
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shooting fractions and rank of the feature table with nulls set to the column mean."""
     f = _stored_features(_inputs(spark, data_dir))

@@ -8,7 +8,7 @@ games still leaves one partial row per map task, so no reducer sees its raw rows
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipoff.operators.games import TEAM_ROWS_WITH_METRICS_SQL
@@ -27,6 +27,29 @@ def season_averages(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*TEAM_SEASON).agg(*season_mean_aggs())
 
 
+def pregame_averages(rows: DataFrame) -> DataFrame:
+    """Each team row (Season, DayNum, TeamID, OppID, Win) with what the team's season looked like before that day.
+
+    `games_before` counts the team's rows of earlier days, `allgameswinperc` is their share of wins, and the 41 season means are taken
+    over them. Means without a value are null. Games of one day do not count for each other. Rows are first added up by day, so the
+    running totals see one row for each day a team played, however many games it had.
+    """
+    means = {"allgameswinperc": "Win"} | {c: c for c in SEASON_MEAN_COLUMNS}
+    sums = [agg for name, c in means.items() for agg in (F.sum(F.col(c).cast("double")).alias(f"_sum_{name}"), F.count(c).alias(f"_n_{name}"))]
+    days = rows.groupBy(*TEAM_SEASON, "DayNum").agg(F.count(F.lit(1)).alias("games"), *sums)
+    earlier = Window.partitionBy(*TEAM_SEASON).orderBy("DayNum").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = lambda c: F.sum(c).over(earlier)
+    before = days.select(
+        *TEAM_SEASON,
+        "DayNum",
+        F.coalesce(so_far("games"), F.lit(0)).alias("games_before"),
+        *[F.try_divide(so_far(f"_sum_{name}"), so_far(f"_n_{name}")).alias(name) for name in means],
+    )
+    return rows.select("Season", "DayNum", "TeamID", "OppID", "Win").join(before, [*TEAM_SEASON, "DayNum"]).select(
+        "Season", "DayNum", "TeamID", "OppID", "Win", "games_before", *means
+    )
+
+
 def opponent_averages(averages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Season means renamed for a lookup by opponent: key (Season, OppID), names suffixed."""
     cols = columns or SEASON_MEAN_COLUMNS
@@ -140,3 +163,10 @@ m AS (SELECT Season, TeamID, {", ".join(f"avg({c}) AS {c}" for c in DIFFERENTIAL
 SELECT m.Season, m.TeamID, names.TeamName, {", ".join("m." + c for c in DIFFERENTIAL_COLUMNS)}
 FROM m LEFT JOIN names USING (TeamID)
 """
+
+PREGAME_AVERAGES_SQL = f"""
+SELECT Season, DayNum, TeamID, OppID, Win, count(*) OVER earlier AS games_before, avg(Win) OVER earlier AS allgameswinperc,
+       {", ".join(f"avg({c}) OVER earlier AS {c}" for c in SEASON_MEAN_COLUMNS)}
+FROM ({TEAM_ROWS_WITH_METRICS_SQL})
+WINDOW earlier AS (PARTITION BY Season, TeamID ORDER BY DayNum RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
