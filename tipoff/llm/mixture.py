@@ -11,6 +11,7 @@ the first words of its block, as many as its target still lacks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -58,6 +59,33 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def _log_factorials_apart(a: int, b: int) -> float:
+    """log(a!) - log(b!), also exact where both are huge and close together."""
+    if min(a, b) < 1_000_000:
+        return math.lgamma(a + 1) - math.lgamma(b + 1)
+    growth = math.log1p((a - b) / b)
+    return (a - b) * (math.log(b) - 1) + (a + 0.5) * growth + (1 / a - 1 / b) / 12
+
+
+def drawn_of_many(total: int, rest: int, count: int, random: np.random.Generator) -> int:
+    """How many of `count` draws without replacement hit one of `total` things beside `rest` others, for any numbers.
+
+    Draws with replacement are proposed, and accepted as often as makes the result follow the distribution without it.
+    """
+    if 2 * count > total + rest:
+        return total - drawn_of_many(total, rest, total + rest - count, random)
+    if not (total and rest and count):
+        return count if total else 0
+    likeliest = (count - 1) * total // (total + rest) + 1  # where the two distributions' ratio is greatest
+    while True:
+        k = int(random.binomial(count, total / (total + rest)))
+        if k > total or count - k > rest:
+            continue
+        left = _log_factorials_apart(total - likeliest, total - k) + _log_factorials_apart(rest - count + likeliest, rest - count + k)
+        if math.log(1 - random.random()) <= left + (k - likeliest) * math.log(rest / total):
+            return k
+
+
 def _drawn(totals: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """How many of each kind `count` draws without replacement give."""
     out, rest = np.zeros_like(totals), int(totals.sum())
@@ -65,10 +93,8 @@ def _drawn(totals: np.ndarray, count: int, random: np.random.Generator) -> np.nd
         rest -= total
         if total + rest < 1_000_000_000:
             out[i] = random.hypergeometric(total, rest, count) if count else 0
-        else:  # beyond what numpy draws exactly, the normal distribution is as good
-            part = total / (total + rest)
-            spread = (count * part * (1 - part) * (1 - count / (total + rest))) ** 0.5
-            out[i] = min(total, count, max(count - rest, round(random.normal(count * part, spread))))
+        else:  # more than numpy takes
+            out[i] = drawn_of_many(total, rest, count, random)
         count -= int(out[i])
     return out
 

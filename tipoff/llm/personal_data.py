@@ -27,13 +27,13 @@ PATTERNS = {
 }
 #: Candidates for credentials that nothing announces: 12 or more letters, digits and _, with a digit and a letter.
 SECRET = r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])(?=[0-9]*+[A-Za-z_])[A-Za-z0-9_]{12,}+"
-#: Words that stand before credentials.
-GAZETTEER = ("password", "passwd", "pwd", "token", "secret", "key", "auth", "bearer", "credential", "login", "pin")
-#: Those of them after which a plain word is a credential as well; "key: patience" has none.
-BEFORE_WORDS = ("password", "passwd", "pwd")
+#: Words after which even a plain word is a credential, in English, German, French and Spanish.
+BEFORE_WORDS = ("password", "passwd", "pwd", "passwort", "kennwort", "mot de passe", "contraseña")
+#: Words that stand before credentials; "key: patience" has none.
+GAZETTEER = (*BEFORE_WORDS, "token", "secret", "key", "auth", "bearer", "credential", "login", "pin", "schlüssel", "jeton", "clé", "clave")
 #: A word of the gazetteer with a separator, and the candidate after it: all up to white space or a quote, of any length, without
 #: the punctuation that ends it or that begins another name and value.
-_NAMED = rf"(?<![A-Za-z])(?i:api|access|user|my)?(?i:{'|'.join(GAZETTEER)})[\s\"']{{0,4}}[=:]"
+_NAMED = rf"(?<![A-Za-z])(?i:api|access|user|my)?(?iu:{'|'.join(GAZETTEER)})[\s\"']{{0,4}}[=:]"
 _STOP = r"&,;.:?)\]}"
 AFTER_NAME = (
     rf"(?<=[=:\s\"'])(?<={_NAMED}[\s\"']{{0,4}})"

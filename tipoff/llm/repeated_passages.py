@@ -7,7 +7,8 @@ window, they share an anchor inside it, at the same place in both.
 
 1. Anchors are shuffled by hash; those in two or more documents are hits.
 2. Each hit is extended to all long windows that contain it. These are shuffled by hash, and a window
-   that a document with a smaller id has as well is marked.
+   that a document with a smaller id has as well is marked. Bits of a second hash go with it, so that
+   different windows do not match by chance even in very large corpora.
 3. The words that marked windows cover are cut out.
 
 A passage that very many documents share is reduced within each task first: a task settles what it sees
@@ -39,10 +40,10 @@ _PACKED = "bucket int, hashes binary, docs binary, places binary"
 _ARROW = pa.schema([("bucket", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary()), ("places", pa.binary())])
 
 
-def _rows(parts: list[tuple[int, np.ndarray | None, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Packed rows; of hashes, the low 48 bits."""
+def _rows(parts: list[tuple[int, bytes | None, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Packed rows of (bucket, packed hashes, documents, places)."""
     return pa.RecordBatch.from_pydict(
-        {"bucket": [b for b, *_ in parts], "hashes": [None if h is None else pack(h)[: 6 * len(h)] for _, h, _, _ in parts]}
+        {"bucket": [b for b, *_ in parts], "hashes": [h for _, h, _, _ in parts]}
         | {"docs": [pack(d) for *_, d, _ in parts], "places": [pack(p) for *_, p in parts]},
         schema=_ARROW,
     )
@@ -69,12 +70,20 @@ def _hits_by_document(docs: np.ndarray, places: np.ndarray, buckets: int) -> lis
     return [(buckets + b, None, d, p) for b, _, (d, p) in deal(mix(docs.view(np.uint64)), [docs, places], max(1, buckets // 2))]
 
 
-def _sent(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]], buckets: int, owner_keeps: bool) -> pa.RecordBatch:
-    hashes, docs, places = (np.concatenate([x[i] for x in held]) for i in range(3))
+def _packed_hashes(hashes: np.ndarray, checks: list[np.ndarray]) -> bytes:
+    """The low 48 bits of each hash, and 16 more of its check, if there is one."""
+    if not checks:
+        return pack(hashes)[: 6 * len(hashes)]
+    return pack(hashes & np.uint64((1 << 48) - 1) | checks[0] << np.uint64(48))
+
+
+def _sent(held: list[tuple[np.ndarray, ...]], buckets: int, owner_keeps: bool) -> pa.RecordBatch:
+    """Packed rows of what a task holds: hashes, documents, places and, for windows, the second hashes that check them."""
+    hashes, docs, places, *checks = (np.concatenate(x) for x in zip(*held))
     held.clear()
     order, hits, onward = _settled(hashes, docs, places, owner_keeps)
     own, hit = order[onward], order[hits]
-    parts = [(b, h, d, p) for b, h, (d, p) in deal(hashes[own], [docs[own], places[own]], buckets)]
+    parts = [(b, _packed_hashes(h, c), d, p) for b, h, (d, p, *c) in deal(hashes[own], [x[own] for x in (docs, places, *checks)], buckets)]
     return _rows(parts + _hits_by_document(docs[hit], places[hit], buckets))
 
 
@@ -104,14 +113,15 @@ def _anchors(window: int, buckets: int):
 
 def _compare(buckets: int, owner_keeps: bool):
     """Settles a bucket of hashes; hits found before pass through."""
+    width = 8 if owner_keeps else 6  # windows are checked, anchors are not
 
     def compare(table: pa.Table) -> pa.Table:
         bucket = table["bucket"][0].as_py()
         if bucket >= buckets:
             docs, places = unpack_all(table["docs"].to_pylist(), np.int64), unpack_all(table["places"].to_pylist(), np.int32)
             return pa.Table.from_batches([_rows([(bucket, None, docs, places)])])
-        planes = [np.frombuffer(x, np.uint8).reshape(6, -1) for x in table["hashes"].to_pylist()]
-        hashes = unpack(np.concatenate([np.concatenate(planes, axis=1), np.zeros((2, sum(x.shape[1] for x in planes)), np.uint8)]).tobytes(), np.uint64)
+        planes = [np.frombuffer(x, np.uint8).reshape(width, -1) for x in table["hashes"].to_pylist()]
+        hashes = unpack(np.concatenate([np.concatenate(planes, axis=1), np.zeros((8 - width, sum(x.shape[1] for x in planes)), np.uint8)]).tobytes(), np.uint64)
         docs, places = unpack_all(table["docs"].to_pylist(), np.int64), unpack_all(table["places"].to_pylist(), np.int32)
         order, hits, _ = _settled(hashes, docs, places, owner_keeps)
         hit = order[hits]
@@ -153,8 +163,9 @@ def _windows_around(window: int, buckets: int):
             at = at[np.cumsum(near)[at] > 0]
             row = np.searchsorted(words.first, at, "right") - 1
             if len(at):
-                held.append((window_hashes(words.hash, window)[at], batch.column(0).to_numpy()[row], (at - words.first[row]).astype(np.int32)))
-            if sum(len(x) for x, _, _ in held) >= HELD:
+                check = window_hashes(mix(words.hash), window)[at]
+                held.append((window_hashes(words.hash, window)[at], batch.column(0).to_numpy()[row], (at - words.first[row]).astype(np.int32), check))
+            if sum(len(x[0]) for x in held) >= HELD:
                 yield _sent(held, buckets, True)
         if held:
             yield _sent(held, buckets, True)
