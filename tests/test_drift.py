@@ -32,7 +32,7 @@ def test_gaps(spark):
 
 @pytest.mark.parametrize(
     "job, sql",
-    [(jobs.pregame_averages, averages.PREGAME_AVERAGES_SQL), (jobs.feature_drift, drift.FEATURE_DRIFT_SQL)],
+    [(jobs.pregame_averages, averages.PREGAME_AVERAGES_SQL), (jobs.feature_drift, jobs.FEATURE_DRIFT_SQL)],
     ids=["pregame_averages", "feature_drift"],
 )
 def test_matches_reference_sql(spark, odd, sf0001, job, sql):

@@ -57,7 +57,7 @@ def tournament_chances(games: DataFrame, strengths: DataFrame) -> DataFrame:
 
     `games` has (Season, DayNum, WTeamID, LTeamID), `strengths` (Season, TeamID, strength). `p_win` is the chance that the team reaches
     the game and wins it; WTeamID, the real winner, only names the game. Games outside a proper knock-out tournament have no rows, and
-    so has an empty table. A game compares all teams of one half with all of the other, which brackets keep to the size of a field.
+    an empty table gives an empty one. A game compares all teams of one half with all of the other, which brackets keep to the size of a field.
     """
     sides = checkpointed(_appearances(games), "appearances")
     sides = checkpointed(sides.join(bracket_games(sides), GAME), "bracket")
