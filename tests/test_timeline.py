@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same
+from tests.shuffles import shuffled
 from tipoff import jobs
 from tipoff.operators import timeline
 
@@ -23,6 +24,13 @@ def test_ranks(spark):
     assert got == [(1, 30, 7, 8, "AAA", 5, 9, None, 23)] * 2 + [(1, 31, 6, 7, "AAA", None, None, 2, 30)]
 
 
+def test_ranks_of_games_are_not_shuffled(spark):
+    rankings = spark.range(2 * 20).selectExpr("1 Season", "3 RankingDayNum", "'S' || id % 20 SystemName", "id div 20 TeamID", "int(id) OrdinalRank")
+    games = spark.range(100).selectExpr("1 Season", "int(id) + 4 DayNum", "0L WTeamID", "1L LTeamID")
+    ranked = timeline.rank_before_game(games, rankings)
+    assert shuffled(ranked)[0] <= 2 * 40 + 2 * 100 and ranked.count() == 2000
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [(jobs.longest_win_streak, timeline.LONGEST_WIN_STREAK_SQL), (jobs.rank_before_game, timeline.RANK_BEFORE_GAME_SQL)],

@@ -32,26 +32,35 @@ def longest_win_streak(rows: DataFrame) -> DataFrame:
     )
 
 
+def _ranks_by_team(rankings: DataFrame) -> DataFrame:
+    """(Season, TeamID, lists): a team's ranks of the season as one array of (SystemName, rank, day, next).
+
+    `next` is the day of the system's next list with that team. All steps use the partitioning of the first, so ranks are shuffled once.
+    """
+    listed = [*TEAM_SEASON, "SystemName"]
+    lists = rankings.repartition(*TEAM_SEASON).groupBy(*listed, F.col("RankingDayNum").alias("day")).agg(F.min("OrdinalRank").alias("rank"))
+    lists = lists.withColumn("next", F.lead("day").over(Window.partitionBy(*listed).orderBy("day")))
+    return lists.groupBy(*TEAM_SEASON).agg(F.collect_list(F.struct("SystemName", "rank", "day", "next")).alias("lists"))
+
+
 def rank_before_game(games: DataFrame, rankings: DataFrame) -> DataFrame:
     """(Season, DayNum, WTeamID, LTeamID, SystemName, WRank, WRankDay, LRank, LRankDay): both teams' latest ranks before each game.
 
     One row for each game row and each system that had ranked at least one of its teams. A list is in force from the day after it was
-    published up to the day of the system's next list with that team. A list without the team leaves its last rank in force. Days on
-    which a team plays are few, so ranks are looked up once for each of them and then joined to its games by equal keys.
+    published up to the day of the system's next list with that team. A list without the team leaves its last rank in force. A game
+    first meets its winner's lists and takes the ranks in force along to its loser's, so it gets its row for each system only at the
+    end, and those rows, many times the games, are never shuffled.
     """
-    listed = ["Season", "TeamID", "SystemName"]
-    lists = rankings.groupBy(*listed, "RankingDayNum").agg(F.min("OrdinalRank").alias("rank"))
-    lists = lists.withColumn("next", F.lead("RankingDayNum").over(Window.partitionBy(*listed).orderBy("RankingDayNum")))
-    games = games.groupBy("Season", "DayNum", "WTeamID", "LTeamID").agg(F.count(F.lit(1)).cast("int").alias("copies"))
-    sides = games.select("*", F.explode(F.array(F.struct(F.col("WTeamID").alias("TeamID"), F.lit(True).alias("won")), F.struct(F.col("LTeamID").alias("TeamID"), F.lit(False).alias("won")))).alias("side"))
-    sides = sides.select(*games.columns, "side.TeamID", "side.won")
-    in_force = (F.col("RankingDayNum") < F.col("DayNum")) & (F.col("next").isNull() | (F.col("next") >= F.col("DayNum")))
-    known = sides.select(*TEAM_SEASON, "DayNum").distinct().join(lists, TEAM_SEASON).where(in_force).drop("next")
-    of = lambda won, value: F.max(F.when(F.col("won") == won, F.col(value)))
-    ranked = sides.join(known, [*TEAM_SEASON, "DayNum"]).groupBy(*games.columns, "SystemName").agg(
-        of(True, "rank").alias("WRank"), of(True, "RankingDayNum").alias("WRankDay"), of(False, "rank").alias("LRank"), of(False, "RankingDayNum").alias("LRankDay")
-    )
-    return ranked.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "copy")
+    lists = _ranks_by_team(rankings)
+    game = ["Season", "DayNum", "WTeamID", "LTeamID"]
+    rows = games.select(*game)
+    for side in "WL":
+        in_force = F.filter("lists", lambda x: (x.day < F.col("DayNum")) & (x.next.isNull() | (x.next >= F.col("DayNum"))))
+        rows = rows.join(lists.withColumnRenamed("TeamID", f"{side}TeamID"), ["Season", f"{side}TeamID"], "left").withColumn("lists", F.coalesce(in_force, F.array()))
+        rows = rows.select("*", *[F.col(f"lists.{c}").alias(f"{side}{c}") for c in ("SystemName", "rank", "day")]).drop("lists")
+    rows = rows.withColumn("SystemName", F.explode(F.array_union("WSystemName", "LSystemName")))
+    of = lambda side, value: F.get(f"{side}{value}", F.nullif(F.array_position(f"{side}SystemName", F.col("SystemName")), F.lit(0)).cast("int") - 1)
+    return rows.select(*game, "SystemName", of("W", "rank").alias("WRank"), of("W", "day").alias("WRankDay"), of("L", "rank").alias("LRank"), of("L", "day").alias("LRankDay"))
 
 
 # ---------------------------------------------------------------------------------------------
