@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
+from tests.shuffles import shuffled
 from tipoff import jobs
 from tipoff.operators import averages, drift
 from tipoff.schemas import SEASON_MEAN_COLUMNS
@@ -19,6 +20,12 @@ def test_averages_look_back_only(spark):
     assert got == [(3, 0, 0, None), (5, 1, 70, None), (5, 1, 70, None), (9, 3, 72, None)]
 
 
+def test_team_rows_are_shuffled_once_as_stored(spark, sf0001):
+    averaged = jobs.pregame_averages(spark, sf0001)
+    rows, size = shuffled(averaged)
+    assert rows == averaged.count() and size <= 400 * rows
+
+
 def test_gaps(spark):
     a = {1: [1, 2], 2: [3, 4, None], 3: [3, 4], 4: [None]}
     rows = [(s, float(x) if x else None, 5.0, float(s), None) for s, xs in a.items() for x in xs]
