@@ -6,7 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.shuffles import shuffled
 from tipoff import jobs
+from tipoff.operators import strength
 from tipoff.operators.games import team_rows
 from tipoff.operators.strength import schedule_adjusted_ratings
 
@@ -54,3 +56,21 @@ def test_equals_dense_solution(spark, request, folder):
     folder = request.getfixturevalue(folder)
     games = pd.read_parquet(f"{folder}/games.parquet").query("DayNum < 134")
     assert ratings_of(jobs.schedule_adjusted_ratings(spark, folder)) == pytest.approx(dense_ratings(games), abs=1e-7)
+
+
+def test_steps_shuffle_teams_not_pairings(spark, monkeypatch):
+    """In a league where each of 12 teams meets all others, a step moves 12 rows, or each team once to both chunks, not 132 pairings."""
+    games = spark.createDataFrame([(2000, 1, a, 60 + a * b % 7, b, 50) for a in range(12) for b in range(a)], GAME)
+    rows, moved, store = team_rows(games, ROW), [], strength.checkpointed
+    monkeypatch.setattr(strength, "checkpointed", lambda df, name: moved.append(shuffled(df)[0]) or store(df, name))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        whole = ratings_of(schedule_adjusted_ratings(rows))
+        assert max(moved) == 12
+        monkeypatch.setattr(strength, "CHUNK_ROWS", 100)
+        assert ratings_of(schedule_adjusted_ratings(rows)) == pytest.approx(whole, abs=1e-9)
+        assert max(moved) == 24
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert whole == pytest.approx(dense_ratings(games.toPandas()), abs=1e-7)
