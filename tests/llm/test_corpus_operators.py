@@ -11,6 +11,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +125,24 @@ def test_phrases_and_near_matches(spark, docs, texts, tmp_path):
     assert phrase_index.find_phrases(index, near, slack=1).count() == 1
 
 
+def test_pieces_are_encoded_end_to_end():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_files.PieceEncoder(f.read())
+    tokenizer, given = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, strings, **options):
+            given.extend(strings)
+            return tokenizer.encode_batch_fast(strings, **options)
+
+    encoder.tokenizer = Counting()
+    texts = [" ".join(f"w{i}é, x.{i}" for i in range(5000)), "", "a\u2003b \u00a0.c", "<|endoftext|> 1.\n\n 2"]
+    ids, counts = encoder.encode(pa.array(texts))
+    assert len(given) < 500  # for more than 10,000 different pieces
+    wanted = [tokenizer.encode(x, add_special_tokens=False).ids + [0] for x in texts]
+    assert counts.tolist() == [len(x) for x in wanted] and ids.tolist() == sum(wanted, [])
+
+
 def test_token_files(docs, texts):
     from tokenizers import Tokenizer
 

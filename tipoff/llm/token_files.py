@@ -34,6 +34,8 @@ LEAST_COUNT = 16
 #: Places for the pieces of text whose ids a worker remembers (a power of 2), and when it starts anew.
 PLACES = 1 << 21
 MOST_REMEMBERED_IDS = 8_000_000
+#: Pieces of text that the tokenizer gets as one string.
+JOINED_PIECES = 256
 #: Slots in which pairs are counted (a power of 2).
 PAIR_BITS = 18
 
@@ -86,19 +88,39 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # A character of a byte-level token stands for one byte; added tokens are stored as they are.
+        self.widths = np.zeros(SYMBOLS, np.int64)
+        for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items():
+            self.widths[i] = len(token)
+        for i, token in self.tokenizer.get_added_tokens_decoder().items():
+            self.widths[i] = len(token.content.encode())
         self.hashes = np.zeros(PLACES, np.uint64)
         self.begin = np.zeros(PLACES, np.int32)
         self.length = np.zeros(PLACES, np.int32)
         self.ids, self.used = np.zeros(MOST_REMEMBERED_IDS + (1 << 20), np.uint16), 0
 
-    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Where the pieces' ids begin in the memory, and their numbers."""
+    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Where the pieces' ids begin in the memory, and their numbers.
+
+        Pieces are encoded end to end where the tokenizer is sure to start anew at each; the ids' widths in bytes tell them apart.
+        """
         lengths = []
         first = self.used
         for k in range(0, len(pieces), 20_000):
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces[k : k + 20_000], add_special_tokens=False)]
-            lengths.append(np.fromiter(map(len, found), np.int32, len(found)))
-            ids = np.fromiter(chain.from_iterable(found), np.uint16, int(lengths[-1].sum()))
+            some = pieces[k : k + 20_000]
+            ends = np.cumsum(np.fromiter(map(len, some), np.int64, len(some)))
+            joined = b"".join(some)
+            starts = _piece_starts(np.frombuffer(joined, np.uint8), np.array([0, len(joined)]))
+            apart = np.flatnonzero(~np.isin(ends[:-1], starts)) + 1
+            cuts = [0, *ends[np.union1d(apart, np.arange(JOINED_PIECES, len(some), JOINED_PIECES)) - 1].tolist(), len(joined)]
+            texts = [joined[a:b].decode() for a, b in zip(cuts[:-1], cuts[1:])]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids = np.fromiter(chain.from_iterable(found), np.uint16, sum(map(len, found)))
+            id_ends = np.cumsum(self.widths[ids])
+            last = np.searchsorted(id_ends, ends)
+            if not np.array_equal(id_ends[np.minimum(last, len(ids) - 1)], ends):
+                raise ValueError("the tokenizer is not a byte-level BPE: its ids do not stand for the bytes of the text")
+            lengths.append(np.diff(last, prepend=-1).astype(np.int32))
             if self.used + len(ids) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros(max(1 << 20, len(ids)), np.uint16)])
             self.ids[self.used : self.used + len(ids)] = ids
@@ -120,7 +142,7 @@ class PieceEncoder:
         if len(new):
             _, some, each = np.unique(hashes[new], return_index=True, return_inverse=True)
             raw, at = data.tobytes(), new[some]
-            first, count = self._encode_pieces([raw[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist())])
+            first, count = self._encode_pieces([raw[a:b] for a, b in zip(start[at].tolist(), end[at].tolist())])
             begin[new], length[new] = first[each], count[each]
             # Of pieces with one place, all three columns must keep the same.
             _, last = np.unique(place[at], return_index=True)
