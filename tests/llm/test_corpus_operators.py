@@ -136,7 +136,7 @@ def test_pieces_are_encoded_end_to_end():
             return tokenizer.encode_batch_fast(strings, **options)
 
     encoder.tokenizer = Counting()
-    texts = [" ".join(f"w{i}é, x.{i}" for i in range(5000)), "", "a\u2003b \u00a0.c", "<|endoftext|> 1.\n\n 2"]
+    texts = [" ".join(f"w{i}é, x{i}." for i in range(5000)), "", "a\u2003b \u00a0.c", "<|endoftext|> 1.\n\n 2"]
     ids, counts = encoder.encode(pa.array(texts))
     assert len(given) < 500  # for more than 10,000 different pieces
     wanted = [tokenizer.encode(x, add_special_tokens=False).ids + [0] for x in texts]

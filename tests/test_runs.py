@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.shuffles import shuffled
 from tipoff import jobs
+from tipoff.operators import averages, games
+from tipoff.plans import runs
 from tipoff.plans.runs import BATCH_TABLES, batch_run, season_run
 from tipoff.sources.inputs import TABLE_NAMES
 
@@ -39,6 +42,23 @@ def test_season_run(spark, odd, tmp_path):
     assert spark.read.option("header", True).csv(f"{folder}/features_csv").count() == counts[2016, "features_season"]
 
 
+def test_only_stored_counts_go_to_opponents(spark, sf0001):
+    """The per-game metrics are worked out after the rows have met their opponents' means, so they are not shuffled."""
+    rows = games.team_rows(games.filter_regular_season(spark.read.parquet(f"{sf0001}/games.parquet")))
+    full = games.with_per_game_metrics(rows)
+    means = averages.season_averages(full)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        wide, slim = averages.join_opponent_averages(full, means), runs._metrics_and_opponents(rows, means)
+        assert slim.columns == wide.columns
+        assert shuffled(slim)[1] < 0.9 * shuffled(wide)[1]
+        key = ["Season", "DayNum", "TeamID", "OppID", "TeamOE", "Pace"]
+        assert sorted(map(tuple, slim.select(key).collect()), key=repr) == sorted(map(tuple, wide.select(key).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_batch_run(spark, sf0001, tmp_path):
     paths = {name: f"{tmp_path}/{name}" for name in BATCH_TABLES[1:]}
     first = {r.table_name: tuple(r)[1:] for r in batch_run(spark, sf0001, paths, [2015, 2016]).collect()}

@@ -29,6 +29,16 @@ from tipoff.sources.stages import export_square_matrix, load_stage, read_table_b
 BATCH_TABLES = ["features_concatenated", "features_nan_filled", "features_standardized", "corr_matrix", "final_features"]
 
 
+def _metrics_and_opponents(rows: DataFrame, averages: DataFrame) -> DataFrame:
+    """Team rows with the per-game metrics and their opponents' season means.
+
+    Rows go to their opponents' partitions as stored counts; the metrics are worked out there.
+    """
+    joined = avg_ops.join_opponent_averages(rows, averages)
+    own, metrics = len(rows.columns), list(game_ops.per_game_metric_columns())
+    return game_ops.with_per_game_metrics(joined).select(*joined.columns[:own], *metrics, *joined.columns[own:])
+
+
 def _stage_plans(inputs: Inputs, stored: Callable[[str], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
     """How each stage is computed, in order. `stored` reads an earlier one back."""
     names = team_names(inputs.teams)
@@ -40,7 +50,7 @@ def _stage_plans(inputs: Inputs, stored: Callable[[str], DataFrame]) -> dict[str
         "game_df_transformed": lambda: game_ops.team_games(inputs.games, names),
         "game_df_metrics": lambda: game_ops.with_per_game_metrics(stored("game_df_transformed")),
         "team_averages": lambda: named(avg_ops.season_averages(stored("game_df_metrics"))),
-        "game_df_opp_averages": lambda: avg_ops.join_opponent_averages(stored("game_df_metrics"), stored("team_averages")),
+        "game_df_opp_averages": lambda: _metrics_and_opponents(stored("game_df_transformed"), stored("team_averages")),
         "game_df_differentials": lambda: avg_ops.opponent_differentials(stored("game_df_opp_averages")),
         "adjusted_stats": lambda: named(avg_ops.average_differentials(stored("game_df_differentials"))),
         "win_percentages": lambda: named(win_rates(flag_top_opponents(stored("game_df_transformed"), top_k_ranked(snapshot())))),

@@ -34,9 +34,12 @@ def _reader(spark: SparkSession, fmt: str, schema: StructType):
 
 
 def save_stage(df: DataFrame, folder: str, fmt: str = "parquet") -> None:
-    """Store `df` partitioned by Season, replacing only the seasons present in `df`."""
+    """Store `df` partitioned by Season, replacing only the seasons present in `df`. Parquet is compressed with zstd."""
+    writer = _writer(df, fmt)
+    if fmt == "parquet":
+        writer = writer.option("compression", "zstd")
     (
-        _writer(df, fmt)
+        writer
         .partitionBy("Season")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
