@@ -295,7 +295,8 @@ def _link_block(percent: int):
     def link(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
         size, node, root = np.array([len(x) for x in sets]), table["node"].to_numpy(), table["component"].to_numpy().copy()
-        sketches = [np.frombuffer(x, np.uint64) for x in bit_sketches(np.concatenate(sets), np.concatenate([[0], np.cumsum(size)]))]
+        # Set by set: counting the bits of a whole block at once takes several times the block's memory.
+        sketches = [np.frombuffer(bit_sketches(x, np.array([0, len(x)]))[0], np.uint64) for x in sets]
         narrow = min(map(len, sketches))
         bits = np.stack([_folded(x, narrow) for x in sketches])
         a, b = [], []

@@ -13,8 +13,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text that are segmented at once; one longer text is still handled whole.
-CHUNK_BYTES = 1 << 20
+#: Bytes of text that are segmented at once; one longer text is still handled whole. Working arrays take about 100 times as much,
+#: in every Python worker.
+CHUNK_BYTES = 1 << 18
 
 #: The pattern of a word between white space, for SQL functions.
 WORD = r"[^\x20\x09-\x0D]+"
