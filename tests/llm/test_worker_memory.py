@@ -7,8 +7,11 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from pyspark.sql import functions as F
+
 from tipoff.llm.similar_sets import _link_block
 from tipoff.llm.words import chunks, segment, shingle_sets
+from tipoff.session import BATCH_BYTES, numbered_rows, ship_package, small_table
 
 
 def _peak(run) -> int:
@@ -35,3 +38,27 @@ def test_texts_are_cut_into_small_parts():
     """A batch of many texts is worked on part by part."""
     texts = pa.RecordBatch.from_pydict({"text": [" ".join(f"w{i * j}" for j in range(200)) for i in range(2000)]})
     assert _peak(lambda: [shingle_sets(segment(x.column(0))) for x in chunks([texts])]) < 40_000_000
+
+
+def test_long_texts_come_in_small_batches(spark):
+    """A worker never gets much more than the limit at once, however long the rows are."""
+    ship_package(spark)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [len(batch)], "size": [batch.nbytes]})
+
+    texts = spark.range(0, 5000, 1, 1).select(F.repeat(F.lit("word "), 1000).alias("text"))
+    found = texts.mapInArrow(sizes, "rows long, size long").collect()
+    assert sum(r.rows for r in found) == 5000
+    assert max(r.size for r in found) < 1.1 * BATCH_BYTES
+
+
+def test_small_tables_need_no_python_workers(spark, tmp_path):
+    """Rows from the driver are part of the plan; nothing on the executors has to unpickle them."""
+    table = small_table(spark, [("a", 1), (None, 2)], name=pa.string(), n=pa.int64())
+    assert [tuple(r) for r in table.collect()] == [("a", 1), (None, 2)]
+    assert small_table(spark, [], name=pa.string()).collect() == []
+    spark.range(5).write.parquet(str(tmp_path / "rows"))
+    for frame in (table, numbered_rows(spark.read.parquet(str(tmp_path / "rows")))):
+        assert "ExistingRDD" not in frame._jdf.queryExecution().executedPlan().toString()

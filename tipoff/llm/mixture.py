@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tipoff.llm.words import WORD, chunks, mix, segment, text_bytes
-from tipoff.session import checkpointed, numbered_rows, ship_package
+from tipoff.session import checkpointed, numbered_rows, ship_package, small_table
 
 #: Weights of the sources, in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -162,9 +162,10 @@ def mixture(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int =
             turns, rest = divmod(round(target), n)
             blocks, more = -(-n // length), -(-rest // length)
             plan.append((i, blocks, turns * blocks + more, rest - (more - 1) * length if more else length))
-    of_source = spark.createDataFrame(
+    of_source = small_table(
+        spark,
         [(r.source, i, r.n, t, max(1, b)) for i, (r, t, b) in enumerate(zip(names, targets, lengths))],
-        "name string, source_no int, source_size long, target double, length long",
+        **{"name": pa.string(), "source_no": pa.int32(), "source_size": pa.int64(), "target": pa.float64(), "length": pa.int64()},
     )
     rows = sized.join(F.broadcast(of_source), F.col("source").eqNullSafe(F.col("name"))).drop("name")
 

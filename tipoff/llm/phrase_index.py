@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tipoff.llm.packed import pack, runs, unpack
 from tipoff.llm.words import LETTERS_DIGITS, chunks, segment
-from tipoff.session import checkpointed, new_run_folder, ship_package
+from tipoff.session import checkpointed, new_run_folder, ship_package, small_table
 
 #: Words after which a shard is closed; a longer document is one shard.
 SHARD_WORDS = 1_000_000
@@ -167,7 +167,7 @@ def find_phrases(index: DataFrame, items: DataFrame, width: int = 10, slack: int
 
     def searched() -> None:
         phrases = spark.sparkContext.broadcast(Phrases([x.text for x in block], width))
-        names = spark.createDataFrame([(k, x.item_id) for k, x in enumerate(block)], "item long, item_id string")
+        names = small_table(spark, [(k, x.item_id) for k, x in enumerate(block)], item=pa.int64(), item_id=pa.string())
         hits = index.select(*columns).mapInArrow(_search(phrases, slack), "shard long, row long, item long, begin long, end long")
         hits.join(F.broadcast(names), "item").drop("item").write.mode("append").parquet(path)
         phrases.unpersist()

@@ -163,7 +163,10 @@ def shingle_sets(words: Words, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches whose texts hold at most `size` bytes, or one text."""
+    """Slices of the batches whose texts hold at most `size` bytes, or one text.
+
+    After each batch, Arrow gives the memory that it no longer uses back to the system; a worker would else keep it for its lifetime.
+    """
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index(column))
         _, offsets = text_bytes(texts)
@@ -172,3 +175,4 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             stop = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + size, "right")) - 1)
             yield batch.slice(begin, stop - begin)
             begin = stop
+        pa.default_memory_pool().release_unused()
