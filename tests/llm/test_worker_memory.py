@@ -7,9 +7,11 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from pyspark.cloudpickle import dumps, loads
 from pyspark.sql import functions as F
 
 from tipoff.llm.similar_sets import _link_block
+from tipoff.llm.token_files import _writer, encoder_of
 from tipoff.llm.words import chunks, segment, shingle_sets
 from tipoff.session import BATCH_BYTES, numbered_rows, ship_package, small_table
 
@@ -62,3 +64,9 @@ def test_small_tables_need_no_python_workers(spark, tmp_path):
     spark.range(5).write.parquet(str(tmp_path / "rows"))
     for frame in (table, numbered_rows(spark.read.parquet(str(tmp_path / "rows")))):
         assert "ExistingRDD" not in frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tasks_of_a_worker_share_one_encoder():
+    """Each task unpickles the function that writes its files, but none makes an encoder of its own."""
+    tasks = [loads(dumps(_writer("{}", 10))) for _ in range(2)]
+    assert all(task.__globals__["encoder_of"] is encoder_of for task in tasks)

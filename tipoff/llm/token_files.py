@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -221,13 +222,15 @@ def document_ids(symbols: np.ndarray, rules: np.ndarray, rule_lengths: np.ndarra
     return expand(symbols[first : last + 1], rules, vocabulary)[skip : skip + end - begin]
 
 
-_encoders: dict[int, PieceEncoder] = {}
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: str) -> PieceEncoder:
+    """The worker's encoder, which all its tasks use: Spark sends a task's own function anew, but this one by name."""
+    return PieceEncoder(tokenizer_json)
 
 
 def _writer(tokenizer_json: str, vocabulary: int):
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.setdefault(hash(tokenizer_json), None) or PieceEncoder(tokenizer_json)
-        _encoders[hash(tokenizer_json)] = encoder
+        encoder = encoder_of(tokenizer_json)
         part, block = TaskContext.get().partitionId(), 0
         held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 
